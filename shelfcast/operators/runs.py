@@ -24,14 +24,14 @@ def code_scores(df: DataFrame, code_col: str = "generated_code") -> DataFrame:
     )
 
 
-def score_runs(runs: DataFrame) -> DataFrame:
+def score_runs(runs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One metrics row per distinct run record: code scores, success, autonomy, explainability, overall.
 
     success: a submission path exists (empty counts); valid: no execution error;
     iterations: number of actions; errors: the non-empty error message and
     execution error, in that order.
     """
-    df = code_scores(runs.dropDuplicates())
+    df = code_scores(runs.dropDuplicates() if dedupe else runs)
     success = F.col("submission_file_path").isNotNull()
     valid = F.col("execution_error").isNull()
     autonomy = cm.autonomy_score(F.col("error_message"), F.col("submission_file_path"), F.col("llm_calls"))
