@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import problem_type
+from shelfcast.operators.models import infer_roles_columns
 from shelfcast.sources import dataset_files as dsf
 from shelfcast.session import output_dir, read_table
 
@@ -117,3 +118,49 @@ def dataset_intake(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "columns", "has_train", "has_test",
         "missing_columns", "ready", label.alias("problem_type"),
     )
+
+
+def infer_roles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Id and target columns of every folder's train, test and template trio.
+
+    Uses each folder's chosen ``train``, ``test`` and ``sample_submission`` file
+    (plain or archived): header names, inferred train types and distinct
+    non-null counts of the test columns, computed for all folders at once.
+    """
+    out = output_dir(spark, "infer_roles", out_dir)
+    files = _files(spark, data_dir)
+    lines = _all_lines(files, _unzipped(spark, files, out))
+    name = dsf.name_of(F.regexp_replace("source", "^.*!", ""))
+    folder = dsf.folder_of(F.regexp_replace("source", "!.*$", ""))
+    role_of = {"train.csv": "train", "test.csv": "test", "sample_submission.csv": "template"}
+    keyed = lines.withColumn("_role", F.coalesce(*[F.when(name == k, F.lit(v)) for k, v in role_of.items()]))
+    keyed = keyed.where(F.col("_role").isNotNull()).withColumn("dataset", folder)
+    first = keyed.groupBy("dataset", "_role").agg(F.min("source").alias("source"))
+    chosen = keyed.join(first.select("source"), "source", "left_semi")
+    prof = dsf.profile_csv_tables(chosen.select("source", "line_no", "line"))
+    cells = chosen.where(F.col("line_no") > 1).select(
+        "source", F.posexplode(dsf.csv_cells(F.col("line"))).alias("idx", "v")
+    ).where(F.col("v").isNotNull())
+    distinct = cells.select("source", "idx", "v").distinct().groupBy("source", "idx").agg(
+        F.count("*").alias("n_distinct")
+    )
+    meta = prof.join(first, "source").join(
+        distinct.groupBy("source").agg(F.map_from_entries(F.collect_list(F.struct("idx", "n_distinct"))).alias("_nd")),
+        "source", "left",
+    )
+    per = meta.groupBy("dataset").agg(
+        F.max(F.when(F.col("_role") == "train", F.col("columns"))).alias("_train"),
+        F.max(F.when(F.col("_role") == "test", F.transform(
+            "columns", lambda c, i: F.struct(c["name"].alias("name"),
+                                             F.coalesce(F.col("_nd")[i], F.lit(0)).cast("bigint").alias("n_distinct"))
+        ))).alias("_test"),
+        F.max(F.when(F.col("_role") == "template", F.transform("columns", lambda c: c["name"]))).alias("_tmpl"),
+    )
+    train_cols = F.transform(F.coalesce("_train", F.array()), lambda c: F.struct(
+        c["name"].alias("name"), c["dtype"].alias("dtype")))
+    test_cols = F.coalesce("_test", F.array().cast("array<struct<name:string,n_distinct:bigint>>"))
+    tmpl = F.coalesce("_tmpl", F.array().cast("array<string>"))
+    id_col, target = infer_roles_columns(train_cols, test_cols, tmpl)
+    return per.where(F.col("_train").isNotNull() & F.col("_test").isNotNull()).select(
+        "dataset", id_col.alias("id_col"), target.alias("target_col"),
+    )

@@ -90,3 +90,17 @@ def col_or_null(df: DataFrame, name: str, dtype: str) -> Column:
     if name in df.columns:
         return F.col(name)
     return F.lit(None).cast(dtype)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists; Spark creates it only when a write commits."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (never a path given by the caller or the data)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

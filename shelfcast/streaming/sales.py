@@ -19,8 +19,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfcast.functions.parsing import parse_date
 from shelfcast.operators.ingest import RAW_SALES_SCHEMA, accepted_sales
-from shelfcast.plans.ingest import _has_table, _remove_own_folder, merge_sales_batch, read_clean_sales
-from shelfcast.session import output_dir, scratch_dir
+from shelfcast.plans.ingest import merge_sales_batch, read_clean_sales
+from shelfcast.session import output_dir, remove_own_folder, scratch_dir, table_exists
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -149,7 +149,7 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | N
         target = f"{out}/totals"
         dates = batch.select("date").distinct()
         merged = batch
-        if _has_table(spark, target):
+        if table_exists(spark, target):
             stored = spark.read.schema(TOTALS_SCHEMA).parquet(target).join(F.broadcast(dates), "date", "left_semi")
             merged = stored.join(batch.select("store_nbr", "date"), ["store_nbr", "date"], "left_anti").unionByName(
                 batch)
@@ -157,7 +157,7 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | N
         merged.repartition("date").write.mode("overwrite").partitionBy("date").parquet(staging)
         spark.read.schema(TOTALS_SCHEMA).parquet(staging).repartition("date").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("date").parquet(target)
-        _remove_own_folder(spark, staging)
+        remove_own_folder(spark, staging)
 
     q = (totals.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/checkpoint")
          .outputMode("update").trigger(availableNow=True).start())
