@@ -72,3 +72,60 @@ l AS (
   UNION ALL SELECT run_id, 'infinite_values', n_inf FROM r)
 SELECT run_id, "check", n::BIGINT AS n FROM l WHERE n <> 0
 """
+
+# Clean sales: accepted rows normalised, latest delivery per (date, store, family).
+CLEAN_SALES_SQL = f"""
+WITH a AS (
+  SELECT id, {parsed_date('date')} AS date, store_nbr,
+         upper(regexp_replace(family, '^\\s+|\\s+$', '', 'g')) AS family, sales,
+         coalesce(TRY_CAST(trunc(TRY_CAST(regexp_replace(onpromotion, '^\\s+|\\s+$', '', 'g') AS DOUBLE)) AS BIGINT), 0)
+           AS onpromotion,
+         loaded_at
+  FROM sales_history WHERE sales IS NOT NULL AND NOT isnan(sales))
+SELECT id, date, store_nbr, family, sales, onpromotion, loaded_at FROM a WHERE date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY date, store_nbr, family ORDER BY loaded_at DESC, id DESC) = 1
+"""
+
+# Mean historical sales for every request, 0 without any.
+GLOBAL_MEAN_SQL = """
+SELECT r.id, coalesce((SELECT avg(sales) FROM sales_history WHERE NOT isnan(sales)), 0.0) AS sales
+FROM sales_requests r
+"""
+
+# Family codes in sorted name order, fitted on history; unseen or null -1.
+FAMILY_LABEL_CODES_SQL = """
+WITH v AS (SELECT family, row_number() OVER (ORDER BY family) - 1 AS code
+           FROM (SELECT DISTINCT family FROM sales_history WHERE family IS NOT NULL))
+SELECT r.id, coalesce(v.code, -1)::BIGINT AS family_encoded FROM sales_requests r LEFT JOIN v USING (family)
+"""
+
+# Family share of history rows; unseen or null 0.
+FAMILY_FREQUENCY_SQL = """
+WITH c AS (SELECT family, count(*) AS n FROM sales_history WHERE family IS NOT NULL GROUP BY family),
+t AS (SELECT count(*) AS n FROM sales_history)
+SELECT r.id, coalesce(c.n / t.n, 0.0) AS family_freq FROM sales_requests r LEFT JOIN c USING (family), t
+"""
+
+# Family mean sales; unseen families get the overall mean.
+FAMILY_TARGET_SQL = """
+WITH m AS (SELECT family, avg(sales) AS m FROM sales_history WHERE sales IS NOT NULL AND NOT isnan(sales)
+           GROUP BY family),
+g AS (SELECT avg(sales) AS m FROM sales_history WHERE sales IS NOT NULL AND NOT isnan(sales))
+SELECT r.id, coalesce(m.m, g.m) AS family_target FROM sales_requests r LEFT JOIN m USING (family), g
+"""
+
+# Holiday flag per history row: a non-transferred event on the same date.
+HOLIDAY_FLAG_SQL = f"""
+WITH h AS (SELECT DISTINCT {parsed_date('date')} AS d FROM holiday_events WHERE NOT transferred),
+f AS (SELECT id, {parsed_date('date')} AS d FROM sales_history)
+SELECT f.id, f.d AS date, CASE WHEN h.d IS NULL THEN 0 ELSE 1 END AS is_holiday
+FROM f LEFT JOIN h ON f.d = h.d
+"""
+
+# Calendar parts of every history row.
+CALENDAR_FEATURES_SQL = f"""
+WITH f AS (SELECT id, {parsed_date('date')} AS d FROM sales_history)
+SELECT id, d AS date, year(d)::INT AS year, month(d)::INT AS month, day(d)::INT AS day, week(d)::INT AS week,
+       (isodow(d) - 1)::INT AS day_of_week, CASE WHEN d IS NULL THEN NULL WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM f
+"""

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfcast.functions.parsing import parse_date
-from shelfcast.operators.ingest import RAW_SALES_SCHEMA, accepted_sales
+from shelfcast.operators.ingest import RAW_SALES_SCHEMA, accepted_sales, date_file_buckets
 from shelfcast.plans.ingest import merge_sales_batch, read_clean_sales
-from shelfcast.session import output_dir, remove_own_folder, scratch_dir, table_exists
+from shelfcast.session import output_dir, table_exists
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -147,17 +147,14 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | N
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         target = f"{out}/totals"
-        dates = batch.select("date").distinct()
         merged = batch
         if table_exists(spark, target):
+            dates = batch.select("date").distinct()
             stored = spark.read.schema(TOTALS_SCHEMA).parquet(target).join(F.broadcast(dates), "date", "left_semi")
-            merged = stored.join(batch.select("store_nbr", "date"), ["store_nbr", "date"], "left_anti").unionByName(
-                batch)
-        staging = scratch_dir(spark, "totals")
-        merged.repartition("date").write.mode("overwrite").partitionBy("date").parquet(staging)
-        spark.read.schema(TOTALS_SCHEMA).parquet(staging).repartition("date").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("date").parquet(target)
-        remove_own_folder(spark, staging)
+            kept = stored.join(batch.select("store_nbr", "date"), ["store_nbr", "date"], "left_anti")
+            merged = kept.unionByName(batch)
+        date_file_buckets(merged, 1, []).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("date").parquet(target)
 
     q = (totals.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/checkpoint")
          .outputMode("update").trigger(availableNow=True).start())
