@@ -6,7 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, NumericType
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed at both ends of text cells: the characters Python's str.strip removes
+# below U+0100 (tab, line feed, vertical tab, form feed, carriage return, file/group/record/unit
+# separators, space, next line, no-break space).
+WHITESPACE = "\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085\u00a0"
 
 
 def _c(c: Column | str) -> Column:
@@ -15,13 +18,13 @@ def _c(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Remove white space (spaces, tabs, line ends) at both ends, like Python's strip."""
-    return F.regexp_replace(_c(c), _EDGE_SPACE, "")
+    return F.btrim(_c(c), F.lit(WHITESPACE))
 
 
 def parse_date(c: Column | str) -> Column:
     """Trimmed ``YYYY-MM-DD`` text as a date; anything else, or an impossible day, is null."""
     t = trim_ws(c)
-    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), t.try_cast("date"))
 
 
 def as_date(c: Column | str, dtype: DataType) -> Column:

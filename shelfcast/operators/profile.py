@@ -47,10 +47,12 @@ def profile_table(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_profile_table(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_profile_table(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Rows, exact null counts and a HyperLogLog++ estimate of distinct non-null values per column.
 
-    One pass computes counts and sketches for every column. Sketches of columns
+    One pass computes counts and sketches for every column; ``rsd`` 0.02 gives a
+    standard error near 1.6%, so estimates fall within 5% about 99.7% of the
+    time, at a quarter of the sketch size of 0.01. Sketches of columns
     whose estimate is small are unreliable in relative terms, so those columns
     (and only those) are recounted exactly in a second pass that reads just them;
     a low-cardinality exact distinct holds little state per task.

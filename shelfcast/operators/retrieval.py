@@ -90,9 +90,8 @@ def tfidf_topk(postings: DataFrame, vocab: DataFrame, queries: DataFrame, key: s
 
 
 def _grams(text: Column, n: int = GRAM) -> Column:
-    """Distinct n-character substrings of a text."""
-    idx = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(0)))
-    return F.array_distinct(F.transform(F.filter(idx, lambda i: i > 0), lambda i: F.substring(text, i, n)))
+    """Distinct n-character pieces of a text, found in one left-to-right regex pass."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), 1))
 
 
 def keyword_topk(docs: DataFrame, queries: DataFrame, key: str, text: Column, k: int = 5) -> DataFrame:
