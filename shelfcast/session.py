@@ -79,7 +79,12 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+
+    The data is written once to ``spark.checkpoint.dir`` (read from the session),
+    so later plans read it back instead of recomputing it, and a lost executor
+    does not force the recomputation either.
+    """
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
@@ -104,3 +109,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+# Row bound under which a side computed at run time is broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Count ``df`` (cheap on checkpointed data) and tell whether it may be broadcast."""
+    return df.count() <= max_rows
