@@ -86,38 +86,48 @@ def comparison_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_comparison_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole comparison, one JSON record per competition, saved to ``<out>/report``.
-
-    Each record nests the metric table, per-metric ranks, the overall ranking,
-    best performers, statistics, findings and chart rows of its competition.
-    The parts are computed from one scored table and grouped by competition;
-    each nested list is bounded by agents x metrics, or by the competition's
-    runs for the overall ranking.
+    """The whole comparison per competition, saved as one report folder ``<out>/report``.
+
+    Sections: ``metrics`` (values and per-metric ranks), ``overall_ranking``
+    (every run, partitioned by competition), ``best_performers``,
+    ``statistics``, ``findings`` and ``chart``. All come from one scored
+    table. The returned summary has one row per competition nesting the
+    sections whose size is bounded by agents x metrics; the overall ranking,
+    whose size grows with a competition's runs, stays a table of its own and
+    is summarised by its run count and best run.
     """
     out = output_dir(spark, "agent_comparison_report", out_dir)
+    report = f"{out}/report"
     scored = _scored(spark, data_dir).persist()
     long = compare.unpivot_metrics(scored)
     ranked = compare.rank_by_metric(long)
-    overall = compare.rank_overall(scored)
-    comp = "competition_name"
-
-    def nest(df: DataFrame, name: str, sort_cols: list[str]) -> DataFrame:
-        cols = [c for c in df.columns if c != comp]
-        ordered = [c for c in sort_cols] + [c for c in cols if c not in sort_cols]
-        return df.groupBy(comp).agg(F.array_sort(F.collect_list(F.struct(*ordered))).alias(name))
-
-    parts = [
-        nest(ranked.select(comp, "metric", "agent_type", "value", "position", "rank"), "metrics",
-             ["metric", "rank"]),
-        nest(overall.select(comp, "rank", "run_id", "agent_type", "overall_score"), "overall_ranking", ["rank"]),
-        nest(compare.best_by_metric(ranked), "best_performers", ["metric"]),
-        nest(compare.metric_statistics(long), "statistics", ["metric"]),
-        nest(compare.comparison_findings(long, overall), "findings", ["finding"]),
-        nest(compare.comparison_matrix(scored), "chart", ["agent_type"]),
-    ]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.join(p, comp, "full")
-    write_json_lines(report, f"{out}/report")
+    overall = compare.rank_overall(scored).select(
+        "competition_name", "rank", "run_id", "agent_type", "overall_score"
+    )
+    sections = {
+        "metrics": ranked.select("competition_name", "metric", "agent_type", "value", "position", "rank"),
+        "best_performers": compare.best_by_metric(ranked),
+        "statistics": compare.metric_statistics(long),
+        "findings": compare.comparison_findings(long, overall),
+        "chart": compare.comparison_matrix(scored),
+    }
+    overall.write.mode("overwrite").partitionBy("competition_name").parquet(f"{report}/overall_ranking")
+    for name, df in sections.items():
+        write_json_lines(df, f"{report}/{name}")
     scored.unpersist()
-    return spark.read.schema(report.schema).json(f"{out}/report")
+
+    comp = "competition_name"
+    sort_keys = {"metrics": ["metric", "rank"], "best_performers": ["metric"], "statistics": ["metric"],
+                 "findings": ["finding"], "chart": ["agent_type"]}
+    summary = (
+        spark.read.parquet(f"{report}/overall_ranking")
+        .groupBy(comp)
+        .agg(F.count("*").alias("n_runs"),
+             F.min_by(F.struct("run_id", "agent_type", "overall_score"), F.col("rank")).alias("best_run"))
+    )
+    for name, keys in sort_keys.items():
+        df = spark.read.json(f"{report}/{name}", schema=sections[name].schema)
+        cols = keys + [c for c in df.columns if c != comp and c not in keys]
+        nested = df.groupBy(comp).agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
+        summary = summary.join(nested, comp, "full")
+    return summary

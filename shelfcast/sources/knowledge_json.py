@@ -17,7 +17,7 @@ def read_knowledge_json(spark: SparkSession, folder: str) -> DataFrame:
     skipped. Each file is one record, parsed by Spark's JSON functions. A folder
     partitioned as ``source=<name>/`` takes the source from the partition value.
     """
-    raw = spark.read.option("wholetext", True).text(folder)
+    raw = spark.read.text(folder, wholetext=True)
     if "source" in raw.columns:
         source = F.col("source").cast("string")
     else:

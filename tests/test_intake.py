@@ -96,7 +96,7 @@ def test_profiles(spark, files):
 def test_knowledge_json_layouts(spark, tmp_path):
     # Made-up knowledge files in both layouts, plus a broken file and a non-object item.
     (tmp_path / "a.json").write_text('[{"doc_id": 1, "content": "x"}, 5, {"doc_id": 2, "title": "T", "tags": ["k"]}]')
-    (tmp_path / "b.json").write_text('{"k1": {"doc_id": 3, "type": "tip"}, "k2": "no"}')
+    (tmp_path / "b.json").write_text('{"k1": {"doc_id": 3,\n "type": "tip"},\n "k2": "no"}\n')
     (tmp_path / "c.json").write_text('{"broken": ')
     got = {r.doc_id: r for r in read_knowledge_json(spark, str(tmp_path)).collect()}
     assert set(got) == {1, 2, 3}
