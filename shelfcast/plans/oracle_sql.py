@@ -129,3 +129,51 @@ SELECT id, d AS date, year(d)::INT AS year, month(d)::INT AS month, day(d)::INT
        (isodow(d) - 1)::INT AS day_of_week, CASE WHEN d IS NULL THEN NULL WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS is_weekend
 FROM f
 """
+
+
+def _task_type_case() -> str:
+    from shelfcast.functions.text import TASK_KEYWORDS, UNKNOWN_TASK
+
+    whens = []
+    for name, words in TASK_KEYWORDS:
+        cond = " OR ".join(f"contains(x, '{w}')" for w in words)
+        whens.append(f"WHEN {cond} THEN '{name}'")
+    return "CASE " + " ".join(whens) + f" ELSE '{UNKNOWN_TASK}' END"
+
+
+# Problem type of each catalog task by the first keyword group in its lower-cased text.
+TASK_TYPES_SQL = f"""
+WITH t AS (SELECT task_id, lower(coalesce(description, '') || ' ' || coalesce(evaluation_metric, '') || ' '
+                                  || coalesce(title, '')) AS x FROM competitions)
+SELECT task_id, {_task_type_case()} AS problem_type FROM t
+"""
+
+# Competition slug of each catalog URL (default host), or the bare trimmed value.
+TASK_SLUGS_SQL = """
+WITH t AS (SELECT task_id, regexp_replace(competition_url, '^\\s+|\\s+$', '', 'g') AS u FROM competitions)
+SELECT task_id,
+       CASE WHEN NOT starts_with(u, 'http') THEN u
+            ELSE nullif(lower(regexp_extract(u, '(?i)contest-hub\\.example/(?:competitions|c)/([^/?]*)', 1)), '')
+       END AS slug
+FROM t
+"""
+
+# Sales one and seven rows earlier in each clean (store, family) series.
+SALES_LAGS_SQL = f"""
+WITH c AS ({CLEAN_SALES_SQL})
+SELECT date, store_nbr, family,
+       lag(sales, 1) OVER (PARTITION BY store_nbr, family ORDER BY date) AS sales_lag_1,
+       lag(sales, 7) OVER (PARTITION BY store_nbr, family ORDER BY date) AS sales_lag_7
+FROM c
+"""
+
+# Chronological 80/20 split that never cuts a date.
+CHRONOLOGICAL_SPLIT_SQL = f"""
+WITH f AS (SELECT id, {parsed_date('date')} AS d FROM sales_history),
+c AS (SELECT d, count(*) AS n FROM f WHERE d IS NOT NULL GROUP BY d),
+r AS (SELECT d, sum(n) OVER (ORDER BY d) AS cum FROM c),
+k AS (SELECT min(d) AS cutoff FROM r WHERE cum >= ceil(0.8 * (SELECT sum(n) FROM c)))
+SELECT f.id, f.d AS date,
+       CASE WHEN f.d IS NULL THEN NULL WHEN f.d <= k.cutoff THEN 'train' ELSE 'validate' END AS split
+FROM f, k
+"""
