@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each constant reads the raw tables registered as views under their own names.
 """
