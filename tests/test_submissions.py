@@ -97,3 +97,22 @@ def test_finalize_writes_one_csv_per_run_in_request_order(spark, sf001, out_dir)
         for f in sorted(glob.glob(f"{path}/part-*.csv")):
             ids += list(pd.read_csv(f).id)
         assert [order[i] for i in ids] == sorted(order[i] for i in ids)
+
+
+def test_exact_median_matches_numpy(spark):
+    import numpy as np
+
+    from shelfcast.operators.quantiles import exact_median
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for g, n in enumerate([1, 2, 5, 1000, 20001]):
+        vals = rng.integers(0, 50, n).astype(float) if g == 3 else rng.normal(0, 1, n)
+        rows += [(g, float(v)) for v in vals]
+    rows += [(9, INF), (9, INF), (9, 1.0), (10, -INF), (10, INF), (11, None)]
+    df = spark.createDataFrame(rows, "g long, v double")
+    got = {r.g: r.median for r in exact_median(df, "g", "v", accuracy=100).collect()}
+    for g in range(5):
+        want = float(np.median([v for k, v in rows if k == g]))
+        assert got[g] == want
+    assert got[9] == INF and math.isnan(got[10]) and 11 not in got
