@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfcast.functions.parsing import parse_date
-from shelfcast.operators.ingest import RAW_SALES_SCHEMA, accepted_sales, date_file_buckets
+from shelfcast.operators.ingest import RAW_SALES_SCHEMA, accepted_sales, cluster_by_date
 from shelfcast.plans.ingest import merge_sales_batch, read_clean_sales
 from shelfcast.session import output_dir, table_exists
 
@@ -153,7 +153,7 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | N
             stored = spark.read.schema(TOTALS_SCHEMA).parquet(target).join(F.broadcast(dates), "date", "left_semi")
             kept = stored.join(batch.select("store_nbr", "date"), ["store_nbr", "date"], "left_anti")
             merged = kept.unionByName(batch)
-        date_file_buckets(merged, 1, []).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        cluster_by_date(merged, ["store_nbr"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("date").parquet(target)
 
     q = (totals.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/checkpoint")
