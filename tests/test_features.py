@@ -18,21 +18,24 @@ def test_impute_median_uses_train_only(spark):
     assert [r.v for r in impute_median(train, test, ["v"]).collect()] == [2.5, 100.0]
 
 
-def test_approx_median_is_a_train_value(spark, sf001):
+def test_medians_fill_only_missing_requests(spark, sf001):
     exact = {r.id: r.onpromotion for r in features.impute_median_job(spark, sf001).collect()}
     approx = {r.id: r.onpromotion for r in features.approx_median_impute_job(spark, sf001).collect()}
     train = pd.read_parquet(f"{sf001}/sales_history.parquet").onpromotion.str.strip()
     vals = pd.to_numeric(train, errors="coerce").dropna()
     n = len(vals)
-    fills = {approx[i] for i in approx if exact[i] != approx[i] or True} - set()
     req = pd.read_parquet(f"{sf001}/sales_requests.parquet")
-    missing = req.id[pd.to_numeric(req.onpromotion.str.strip(), errors="coerce").isna()]
-    ms = {approx[i] for i in missing}
-    assert len(ms) <= 1
-    for m in ms:
+    given = pd.to_numeric(req.onpromotion.str.strip(), errors="coerce")
+    for i, v in zip(req.id, given):
+        if pd.notna(v):
+            assert exact[i] == v and approx[i] == v
+        else:
+            assert exact[i] == vals.median()
+    fills = {approx[i] for i, v in zip(req.id, given) if pd.isna(v)}
+    assert len(fills) <= 1
+    for m in fills:
         assert m in set(vals)
         assert (vals < m).sum() <= n / 2 + 0.01 * n and (vals > m).sum() <= n / 2 + 0.01 * n
-    assert fills
 
 
 def test_ordinal_first_appearance(spark):
