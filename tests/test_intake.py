@@ -110,3 +110,42 @@ def test_csv_field_splitting(spark):
     df = spark.createDataFrame([('a,"b,c",,"d ""e"""',), (",x",), ("",)], "line string")
     got = [r.f for r in df.select(dsf.csv_fields(F.col("line")).alias("f")).collect()]
     assert got == [["a", "b,c", "", 'd "e"'], ["", "x"], [""]]
+
+
+def _folder_files(path):
+    import os
+
+    rows = __import__("pandas").read_parquet(path)
+    files = {}
+    for r in rows.itertuples():
+        folder, name = os.path.split(r.path)
+        files.setdefault(folder, {})[name] = bytes(r.content)
+        if r.path.endswith(".zip"):
+            try:
+                with zipfile.ZipFile(io.BytesIO(bytes(r.content))) as zf:
+                    members = {i.filename: zf.read(i) for i in zf.infolist()}
+                files[folder].update(members)
+            except Exception:
+                pass
+    return files
+
+
+def test_readiness_and_train_rows_match_plain_python(spark):
+    import csv
+    import os
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    folders = _folder_files(f"{data}/dataset_files.parquet")
+    from shelfcast.plans import intake
+
+    ready = {r.dataset: r for r in intake.bundle_readiness(spark, data, out_dir=None).collect()}
+    n_rows = 0
+    for folder, files in folders.items():
+        r = ready[folder]
+        assert r.has_train == ("train.csv" in files) and r.has_test == ("test.csv" in files)
+        if "train.csv" in files:
+            header = files["train.csv"].decode().splitlines()[0].split(",")
+            want = [c for c in ("date", "store_nbr", "family", "sales") if c not in header]
+            assert r.missing_columns == want
+            n_rows += sum(1 for row in csv.reader(io.StringIO(files["train.csv"].decode())) if row) - 1
+    assert intake.scan_csv(spark, data).count() == n_rows
