@@ -149,3 +149,32 @@ def test_readiness_and_train_rows_match_plain_python(spark):
             assert r.missing_columns == want
             n_rows += sum(1 for row in csv.reader(io.StringIO(files["train.csv"].decode())) if row) - 1
     assert intake.scan_csv(spark, data).count() == n_rows
+
+
+def test_manifest_matches_plain_python(spark):
+    import os
+
+    import pandas as pd
+
+    from shelfcast.plans import intake
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    paths = [p for p in pd.read_parquet(f"{data}/dataset_files.parquet", columns=["path"]).path if p.endswith(".csv")]
+    want = {}
+    for p in paths:
+        folder, name = os.path.split(p)
+        low = name.lower()
+        role = ("train" if "train" in low else "test" if "test" in low
+                else "sample_submission" if ("sample" in low or "submission" in low) else "auxiliary")
+        kind = next((k for k in ("stores", "transactions", "oil", "holiday") if k in low), None) \
+            if role == "auxiliary" else None
+        want[p] = (folder, name, role, kind)
+    firsts = {}
+    for p, (folder, _, role, kind) in sorted(want.items()):
+        firsts.setdefault((folder, role, kind), p)
+    got = {r.path: r for r in intake.discover_dataset(spark, data).collect()}
+    assert set(got) == set(want)
+    for p, (folder, name, role, kind) in want.items():
+        g = got[p]
+        assert (g.dataset, g.file, g.role, g.aux_kind) == (folder, name, role, kind)
+        assert g.chosen == (firsts[(folder, role, kind)] == p)
