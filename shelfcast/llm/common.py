@@ -39,6 +39,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_side(df: DataFrame, most: int = 500_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most`` rows; beyond that Spark picks the join."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def linked_groups(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Connected components of ``links(a, b)``: one row (node, component) per linked node.
 

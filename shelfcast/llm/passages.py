@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import split_words, stored
+from shelfcast.llm.common import small_side, split_words, stored
 
 # The term of the posting that marks a document's end; no word is empty.
 END = ""
@@ -24,7 +24,7 @@ def index_words(documents: DataFrame, terms: DataFrame | None = None) -> DataFra
     ).select("term", "doc_id", "pos")
     if terms is not None:
         wanted = terms.select("term").union(terms.sparkSession.createDataFrame([(END,)], "term string"))
-        postings = postings.join(wanted.distinct(), "term", "left_semi")
+        postings = postings.join(small_side(wanted.distinct()), "term", "left_semi")
     return stored(postings, "word-index")
 
 
@@ -68,7 +68,7 @@ def find_phrases(
         .select("item", "needed", "key", F.col("p.at").alias("at"), F.col("p.term").alias("term"))
     )
     places = (
-        index.where(F.col("term") != END).join(probes, "term")
+        index.where(F.col("term") != END).join(small_side(stored(probes, "probes")), "term")
         .groupBy("item", "key", "needed", "doc_id", (F.col("pos") - F.col("at")).alias("shift"))
         .agg(F.count("*").alias("found")).where("found = needed")
         .groupBy("doc_id", "item").agg(F.collect_set("shift").alias("shifts"))
