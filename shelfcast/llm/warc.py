@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull
 
+from shelfcast.llm.common import small_side, stored
+
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -41,7 +43,8 @@ def write_archives(pages: DataFrame, path: str, least: int = 1000) -> None:
     marks = pages.select("page_id", F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("size"))
     kept = marks.where(F.col("size") >= least).groupBy("digest", "size").agg(F.max("page_id").alias("original"))
     # Roles are found on digests alone; pages meet them by page_id, which no hot payload skews.
-    roles = marks.join(kept, ["digest", "size"]).where("page_id < original").select("page_id", "original").distinct()
+    roles = small_side(stored(
+        marks.join(kept, ["digest", "size"]).where("page_id < original").select("page_id", "original").distinct(), "roles"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
     revisit = F.col("original").isNotNull()
