@@ -38,12 +38,17 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+# Decimal numbers as people write them; type suffixes and hexadecimal are not numbers.
+DECIMAL = r"(?i)^[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|inf(inity)?)$"
+
+
 def parse_number(c: Column | str, dtype: DataType | None = None) -> Column:
     """Trimmed text read as a double; unreadable text and NaN are null."""
     if dtype is not None and isinstance(dtype, NumericType):
         d = _c(c).cast("double")
     else:
-        d = trim_ws(c).try_cast("double")
+        text = trim_ws(c)
+        d = F.when(text.rlike(DECIMAL), text.try_cast("double"))
     return nan_to_null(d)
 
 

@@ -5,7 +5,7 @@ no window spans a whole series. Rows get their exact position in the series
 (numbered per year in parallel, then offset by the counts of earlier years);
 the series is cut into blocks of ``block_rows`` positions, and each block also
 receives a halo: the last rows of the previous block that its first rows look
-back to. Every window then runs per (series, block), and halo rows are dropped.
+back to; blocks hold at least twice the look-back. Every window then runs per (series, block), and halo rows are dropped.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ BLOCK_DAYS = 371
 
 def _blocks_by_rows(df: DataFrame, keys: list[str], time_col: str, halo: int, block_rows: int) -> DataFrame:
     """Add ``_pos``, ``_blk`` and halo copies (``_halo``) of the last ``halo`` rows of each block."""
-    if halo >= block_rows:
-        raise ValueError("the look-back must be shorter than a block")
+    block_rows = max(block_rows, 2 * halo)
     ranked = bucketed_row_number(df, keys, [F.col(time_col).asc()], F.year(time_col), "_pos")
     base = ranked.withColumn("_blk", F.floor((F.col("_pos") - 1) / block_rows)).withColumn("_halo", F.lit(False))
     copies = base.where(F.pmod(F.col("_pos") - 1, F.lit(block_rows)) >= block_rows - halo).withColumn(
@@ -66,8 +65,7 @@ def value_days_before(df: DataFrame, keys: list[str], date_col: str, value_col:
     ``days`` days of the previous block. A range frame on the day number holds
     only the wanted day, so no self-join is needed.
     """
-    if days >= block_days:
-        raise ValueError("the look-back must be shorter than a block")
+    block_days = max(block_days, 2 * days)
     day: Column = F.unix_date(date_col)
     base = df.withColumn("_blk", F.floor(day / block_days)).withColumn("_halo", F.lit(False))
     copies = base.where(F.pmod(day, F.lit(block_days)) >= block_days - days).withColumn(

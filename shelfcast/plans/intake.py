@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import problem_type
-from shelfcast.operators.models import infer_roles_columns
+from shelfcast.operators.models import infer_roles as roles_of
 from shelfcast.sources import dataset_files as dsf
 from shelfcast.session import output_dir, read_table
 
@@ -36,7 +36,7 @@ def scan_zipped_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Lines of the CSV members of every readable archive; unreadable archives reported."""
     out = output_dir(spark, "scan_zipped_csv", out_dir)
     lines = _unzipped(spark, _files(spark, data_dir), out)
-    return lines.where(F.col("error").isNull()).select("archive", "member", "line_no", "line")
+    return lines.where(F.col("line_no").isNotNull()).select("archive", "member", "line_no", "line")
 
 
 def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -160,7 +160,7 @@ def infer_roles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         c["name"].alias("name"), c["dtype"].alias("dtype")))
     test_cols = F.coalesce("_test", F.array().cast("array<struct<name:string,n_distinct:bigint>>"))
     tmpl = F.coalesce("_tmpl", F.array().cast("array<string>"))
-    id_col, target = infer_roles_columns(train_cols, test_cols, tmpl)
+    id_col, target = roles_of(train_cols, test_cols, tmpl)
     return per.where(F.col("_train").isNotNull() & F.col("_test").isNotNull()).select(
         "dataset", id_col.alias("id_col"), target.alias("target_col"),
     )

@@ -27,7 +27,7 @@ def submission_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
     template = read_table(spark, data_dir, "sales_requests").select("id")
     issues = validate_submissions(subs, template)
     issues.write.mode("overwrite").partitionBy("run_id").parquet(f"{out}/issues")
-    written = spark.read.parquet(f"{out}/issues").select(
+    written = spark.read.schema(issues.schema).parquet(f"{out}/issues").select(
         F.col("run_id").cast("bigint").alias("run_id"), "check", "n"
     )
     validity = (

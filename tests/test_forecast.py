@@ -1,4 +1,4 @@
-from conftest import duck, same_rows
+from table_checks import duck, same_rows
 
 from shelfcast.operators.forecast import dow_mean_forecast, hierarchical_means
 from shelfcast.operators.prepare import prepare_sales

@@ -1,7 +1,7 @@
 import math
 
 import pandas as pd
-from conftest import duck, same_rows
+from table_checks import duck, same_rows
 
 from shelfcast.operators.validate import (
     finalize_submissions,
