@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import retrieval as rt
-from shelfcast.session import output_dir, read_table
+from shelfcast.session import checkpointed, output_dir, read_table
 
 
 def description(tasks: DataFrame) -> Column:
@@ -72,3 +72,28 @@ def knowledge_context(spark: SparkSession, data_dir: str, k: int = 5, threshold:
     return tasks.select("task_id").join(ctx, "task_id", "left").select(
         "task_id", F.coalesce(F.col("context"), F.lit(rt.NO_KNOWLEDGE)).alias("context")
     )
+
+
+def knowledge_context_keyword(spark: SparkSession, data_dir: str, k: int = 5, threshold: float = 0.2,
+                              stop_words: list[str] | None = None) -> DataFrame:
+    """One rendered knowledge context per typed search: TF-IDF hits, or keyword hits where TF-IDF finds none.
+
+    Only searches without a TF-IDF hit reach the keyword step, so the two
+    methods' hits are never mixed. ``method`` is 'none' where neither finds
+    anything, as for a null or blank search.
+    """
+    docs = read_table(spark, data_dir, "knowledge_docs")
+    searches = read_table(spark, data_dir, "search_queries").select(
+        "query_id", F.coalesce("query", F.lit("")).alias("query"))
+    postings, vocab = _index(spark, data_dir, stop_words)
+    similar = checkpointed(rt.tfidf_topk(
+        postings, vocab, searches, "query_id", F.col("query"), k, threshold, stop_words), spark)
+    unanswered = searches.join(similar.select("query_id").distinct(), "query_id", "left_anti")
+    worded = rt.keyword_topk(docs, unanswered, "query_id", F.col("query"), k).drop("score")
+    hits = checkpointed(similar.withColumn("method", F.lit("tfidf")).unionByName(
+        worded.withColumn("method", F.lit("keyword"))), spark)
+    counts = hits.groupBy("query_id").agg(F.first("method").alias("method"), F.count("*").cast("int").alias("n_hits"))
+    context = rt.render_context(hits, docs, "query_id")
+    return searches.join(counts, "query_id", "left").join(context, "query_id", "left").select(
+        "query_id", F.coalesce("method", F.lit("none")).alias("method"), F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
+        F.coalesce("context", F.lit(rt.NO_KNOWLEDGE)).alias("context"))

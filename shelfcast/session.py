@@ -90,6 +90,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def finished_writes(spark: SparkSession, folder: str) -> list[str]:
+    """Subfolders of ``folder`` that hold a committed write."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 # Row bound under which a side computed at run time is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 

@@ -15,12 +15,13 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfcast.functions.parsing import parse_date
-from shelfcast.operators.ingest import RAW_SALES_SCHEMA, accepted_sales, cluster_by_date
+from shelfcast.operators.ingest import RAW_SALES_SCHEMA, accepted_sales
 from shelfcast.plans.ingest import merge_sales_batch, read_clean_sales
-from shelfcast.session import output_dir, table_exists
+from shelfcast.session import output_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,10 +54,9 @@ def sales_stream_ingest(spark: SparkSession, landing: str, out_dir: str | None =
     dates it touches. Runs until the landing folder is consumed.
     """
     out = output_dir(spark, "sales_stream_ingest", out_dir)
-    table = f"{out}/clean"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_sales_batch(spark, table, batch, f"{out}/quarantine/batch={batch_id}")
+        merge_sales_batch(spark, out, batch, batch_id)
 
     q = (
         read_deliveries(spark, landing, max_files_per_trigger)
@@ -66,11 +66,11 @@ def sales_stream_ingest(spark: SparkSession, landing: str, out_dir: str | None =
         .start()
     )
     _run(q)
-    return read_clean_sales(spark, table)
+    return read_clean_sales(spark, f"{out}/clean")
 
 
 TOTALS_SCHEMA = "store_nbr bigint, date date, total_sales double, n_families bigint"
-STATE_SCHEMA = "family array<string>, loaded_ms array<bigint>, id array<bigint>, sales array<double>"
+STATE_SCHEMA = "family array<string>, loaded_us array<bigint>, id array<bigint>, sales array<double>"
 
 
 def _store_day_totals(key, batches: Iterator[pd.DataFrame], state):
@@ -81,12 +81,12 @@ def _store_day_totals(key, batches: Iterator[pd.DataFrame], state):
         return
     best = {}
     if state.exists:
-        fam, ms, ids, sales = state.get
-        for f, m, i, s in zip(fam, ms, ids, sales):
+        fam, loaded, ids, sales = state.get
+        for f, m, i, s in zip(fam, loaded, ids, sales):
             best[f] = (m, i, s)
     deadline = None
     for pdf in batches:
-        for f, m, i, s, d in zip(pdf["family"], pdf["loaded_ms"], pdf["id"], pdf["sales"], pdf["deadline_ms"]):
+        for f, m, i, s, d in zip(pdf["family"], pdf["loaded_us"], pdf["id"], pdf["sales"], pdf["deadline_ms"]):
             cur = best.get(f)
             if cur is None or (m, i) > (cur[0], cur[1]):
                 best[f] = (int(m), int(i), float(s))
@@ -107,6 +107,34 @@ def on_time(date_col, loaded_col, lateness_days: int):
     return F.unix_seconds(loaded_col) < deadline_s, deadline_s * 1000
 
 
+def _start_late_counts(deliveries: DataFrame, out: str, lateness_days: int) -> StreamingQuery:
+    """Count late rows per date; every micro-batch writes its counts to a folder of its own."""
+    day = parse_date("date")
+    timely, _ = on_time(day, F.col("loaded_at"), lateness_days)
+    late = deliveries.where(day.isNotNull() & ~timely).select(day.alias("date"))
+
+    def write_late(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("date").agg(F.count("*").alias("late_rows")).write.mode("overwrite").parquet(
+            f"{out}/late/batch={batch_id}"
+        )
+
+    return (late.writeStream.foreachBatch(write_late).option("checkpointLocation", f"{out}/checkpoint_late")
+            .trigger(availableNow=True).start())
+
+
+def late_rows_per_date(spark: SparkSession, landing: str, out_dir: str | None = None,
+                       lateness_days: int = 7, max_files_per_trigger: int = 1) -> DataFrame:
+    """Deliveries per sales date that the daily totals drop for arriving too late.
+
+    Rows count as delivered: repeats each time, and rows without sales too. A
+    replayed micro-batch overwrites its own counts, so a restart counts nothing twice.
+    """
+    out = output_dir(spark, "late_rows_per_date", out_dir)
+    _run(_start_late_counts(read_deliveries(spark, landing, max_files_per_trigger), out, lateness_days))
+    counts = spark.read.schema("date date, late_rows bigint").parquet(f"{out}/late")
+    return counts.groupBy("date").agg(F.sum("late_rows").alias("late_rows"))
+
+
 def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | None = None,
                              lateness_days: int = 7, max_files_per_trigger: int = 1) -> DataFrame:
     """Daily sales total per store from deliveries, with corrections, dropping rows that arrive too late.
@@ -114,29 +142,20 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | N
     A row is on time if it was loaded before the start of the day after its
     date plus ``lateness_days``. On-time rows follow the ingest rules and the
     survivors of each (store, day) live in keyed state until the day's deadline
-    passes the watermark on ``loaded_at``; then the state is released. Totals
-    are upserted by (store_nbr, date) into ``<out>/totals``; dropped late rows
-    are counted per date into ``<out>/late`` by a second query.
+    passes the watermark on ``loaded_at``; then the state is released. Each
+    micro-batch writes the totals it changed to ``<out>/totals/batch=<id>``, and
+    the last batch of each (store_nbr, date) counts. Dropped late rows are
+    counted per date into ``<out>/late`` by a second query.
     """
     out = output_dir(spark, "daily_store_sales_stream", out_dir)
     raw = read_deliveries(spark, landing, max_files_per_trigger)
     d = parse_date("date")
     timely, deadline_ms = on_time(d, F.col("loaded_at"), lateness_days)
-
-    late = raw.where(d.isNotNull() & ~timely).select(d.alias("date"))
-
-    def write_late(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("date").agg(F.count("*").alias("late_rows")).write.mode("overwrite").parquet(
-            f"{out}/late/batch={batch_id}"
-        )
-
-    q_late = (late.writeStream.foreachBatch(write_late).option("checkpointLocation", f"{out}/checkpoint_late")
-              .trigger(availableNow=True).start())
+    q_late = _start_late_counts(raw, out, lateness_days)
 
     rows = accepted_sales(raw.where(d.isNotNull() & timely)).select(
         "store_nbr", "date", "family", "id", "sales", "loaded_at",
-        (F.unix_micros("loaded_at") / 1000).cast("bigint").alias("loaded_ms"),
-        deadline_ms.alias("deadline_ms"),
+        F.unix_micros("loaded_at").alias("loaded_us"), deadline_ms.alias("deadline_ms"),
     )
     totals = (
         rows.withWatermark("loaded_at", "0 seconds")
@@ -145,27 +164,14 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | N
                                 GroupStateTimeout.EventTimeTimeout)
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out}/totals"
-        merged = batch
-        if table_exists(spark, target):
-            dates = batch.select("date").distinct()
-            stored = spark.read.schema(TOTALS_SCHEMA).parquet(target).join(F.broadcast(dates), "date", "left_semi")
-            kept = stored.join(batch.select("store_nbr", "date"), ["store_nbr", "date"], "left_anti")
-            merged = kept.unionByName(batch)
-        cluster_by_date(merged, ["store_nbr"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("date").parquet(target)
-
-    q = (totals.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out}/checkpoint")
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/totals/batch={batch_id}")
+
+    q = (totals.writeStream.foreachBatch(write_totals).option("checkpointLocation", f"{out}/checkpoint")
          .outputMode("update").trigger(availableNow=True).start())
     _run(q)
     _run(q_late)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{out}/totals").select(
-        "store_nbr", "date", "total_sales", "n_families"
-    )
-
-
-def late_rows_per_date(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Dropped late rows per date, summed over micro-batches."""
-    return spark.read.parquet(f"{out_dir}/late").groupBy("date").agg(F.sum("late_rows").alias("late_rows"))
-
+    written = spark.read.schema(f"{TOTALS_SCHEMA}, batch bigint").parquet(f"{out}/totals")
+    last = written.groupBy("store_nbr", "date").agg(
+        F.max_by(F.struct("total_sales", "n_families"), F.col("batch")).alias("_last"))
+    return last.select("store_nbr", "date", "_last.total_sales", "_last.n_families")

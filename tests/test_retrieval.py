@@ -116,3 +116,20 @@ def test_context_renders_or_says_none(spark, sf001):
         assert text == rt.NO_KNOWLEDGE or re.match(r"1\. \[[^\]]*\] ", text)
         if text != rt.NO_KNOWLEDGE:
             assert re.search(r"Relevance: \d\.\d{3}$", text)
+
+
+def test_search_context_falls_back_to_keywords(spark, out_dir):
+    spark.createDataFrame(
+        [(1, "Sales", "seasonal forecasting of sales", ["trees"], "note"), (2, None, None, [], None),
+         (3, "Oil", "crude oil price", [], "note")],
+        "doc_id long, title string, content string, tags array<string>, type string",
+    ).write.parquet(f"{out_dir}/knowledge_docs.parquet")
+    spark.createDataFrame(
+        [(1, "forecasting sales"), (2, "FORECASTING   Sales"), (3, "casting easonal"), (4, None), (5, "  "), (6, "zebra")],
+        "query_id long, query string",
+    ).write.parquet(f"{out_dir}/search_queries.parquet")
+    got = {r.query_id: r for r in jobs.knowledge_context_keyword(spark, out_dir).collect()}
+    assert [got[i].method for i in range(1, 7)] == ["tfidf", "tfidf", "keyword", "none", "none", "none"]
+    assert got[1].context == got[2].context and got[1].context.startswith("1. [note] Sales\n")
+    assert got[3].n_hits == 1 and got[3].context.endswith("Relevance: 1.000")
+    assert got[4].n_hits == 0 and got[4].context == rt.NO_KNOWLEDGE
