@@ -15,6 +15,7 @@ from shelfcast.llm.windows import (
 )
 
 K = 8  # words of a k-mer
+FREQUENT = 10_000  # bound on the number of k-mers that are broadcast
 _INVERSE = {int(m): np.uint64(pow(int(m), -1, 2**64)) for m in (MIX, TWIST)}
 
 
@@ -229,10 +230,17 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     same = lambda side: (F.min(side) == F.max(side)).cast("int")
     repeated = (
         nodes.groupBy("node").agg(F.count("*").alias("n"), (same("edge_out") + 2 * same("edge_in")).alias("flag"))
-        .where("n > 1").select("node", "flag")
+        .where("n > 1").select("node", "flag", "n")
     )
+    # Fewer than FREQUENT nodes can hold more than that share of all rows each. Broadcasting them keeps a
+    # phrase of very many documents out of the shuffle, where all its rows would land in one task.
+    share = F.lit(nodes.count() / FREQUENT)
+    frequent = F.broadcast(repeated.where(F.col("n") > share).select("node", "flag"))
+    marked = nodes.select("doc_id", "node").join(frequent, "node", "left")
+    flagged = marked.where("flag is not null").unionByName(
+        marked.where("flag is null").drop("flag").join(repeated.where(F.col("n") <= share).drop("n"), "node"))
     flags = (
-        nodes.select("doc_id", "node").join(repeated, "node").groupBy("doc_id")
+        flagged.groupBy("doc_id")
         .agg(F.collect_set(F.struct("node", "flag")).alias("flags"))
         .select("doc_id", F.col("flags.node").alias("nodes"), F.col("flags.flag").alias("flags"))
     )
