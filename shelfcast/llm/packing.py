@@ -69,16 +69,17 @@ def pack_sequences(documents: DataFrame, capacity: int = 1024, group_bytes: int
     own. Returns one row per sequence: sequence, n_words, doc_ids, pieces (doc_id,
     first word, words) in text order, text (pieces joined by a blank line). Texts
     without words, null ones included, need no room and are in no sequence; repeated
-    rows are packed as often as they occur.
+    rows are packed as often as they occur, those without a doc_id under a null id.
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, -(-total // group_bytes))
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id", kind="stable")
+        ids = [None if d is None else int(d) for d in rows["doc_id"]]
+        texts = sorted(zip(ids, rows["text"], rows["source"], rows["cluster"]), key=lambda t: (t[0] is None, t[0]))
         pieces = [
             (doc, source, cluster, *piece)
-            for doc, text, source, cluster in zip(rows["doc_id"], rows["text"], rows["source"], rows["cluster"])
+            for doc, text, source, cluster in texts
             for piece in cut_text((text or "").encode(), capacity)
         ]
         if not pieces:
@@ -95,9 +96,10 @@ def pack_sequences(documents: DataFrame, capacity: int = 1024, group_bytes: int
         })
 
     return (
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("source").cast("string").alias("source"),
+        # Ids travel as text: a column of numbers with nulls would lose digits in pandas.
+        documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.col("source").cast("string").alias("source"),
                          F.col("cluster").cast("string").alias("cluster"))
-        .groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"))
+        .groupBy(F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
         .applyInPandas(pack, "sequence bigint, n_words int, doc_ids array<bigint>, "
                              "pieces array<struct<doc_id:bigint,start:int,n:int>>, text string")
     )

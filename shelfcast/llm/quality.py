@@ -155,7 +155,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000)
         .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_rows)
     )
     # The broadcast side has max_rows rows of two numbers at most.
-    known = documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"), "left_semi")
+    known = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"), "left_semi")
     rows = _featured(known).join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("doc_id", "features", "label").toPandas()
     rows = rows.sort_values("doc_id")
     x = np.stack(rows["features"]) if len(rows) else np.zeros((0, len(FEATURES)))
@@ -163,7 +163,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000)
 
 
 def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
-    """(doc_id, score): how likely label 1 is, from the text alone. Null texts score like empty ones."""
+    """(doc_id, score): how likely label 1 is, from the text alone.
+
+    Null texts score like empty ones; doc_id may be null and of any type.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,4 +174,5 @@ def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(model.score(x.reshape(-1, len(FEATURES))))], ["doc_id", "score"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id bigint, score double")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")

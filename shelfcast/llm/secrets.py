@@ -41,6 +41,11 @@ RULES = (
 _LEDGER = "blob binary, kind string, version int, spans array<struct<start:int,end:int>>"
 
 
+def content_address(text: str) -> Column:
+    """The SHA-256 under which the ledger knows the content of column ``text``; null text is empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def _matches(text: Column, rule: Rule) -> Column:
     """(gap, size, keep) of every match in order: characters before it since the last, its own, and if it counts."""
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
@@ -51,21 +56,21 @@ def _matches(text: Column, rule: Rule) -> Column:
 
 
 def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Secrets in ``versions(path, text)``: one row (path, kind, start, end) per finding.
+    """Secrets in ``versions(path, text)``: one row (path, kind, start, end, blob) per finding.
 
     ``ledger`` is the folder of a Parquet table with one row per content and rule
     version scanned so far; it is created when missing. Each distinct text is
     addressed by its SHA-256, only pairs of content and rule version missing in the
     ledger are scanned, once however many paths hold the text, and their findings
     are appended. Findings are then joined back to all paths. Positions count
-    characters from 0, end exclusive. Null text is empty; repeated rows report once.
+    characters from 0, end exclusive. A path may have many versions, each reported with
+    its ``blob``, and may be null. Null text is empty; repeated rows report once.
     A scan that fails appends nothing; contents that two scans append at the same
     time are read once.
     """
     spark = versions.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    blob = F.unhex(F.sha2(text, 256)).alias("blob")
-    paths = stored(versions.select("path", blob), "blobs").distinct()
+    versions = versions.select("path", F.coalesce("text", F.lit("")).alias("text"), content_address("text").alias("blob"))
+    paths = stored(versions.select("path", "blob"), "blobs").distinct()
     wanted = F.explode(F.array(*[
         F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules]))
     pairs = paths.groupBy("blob").agg(F.min("path").alias("path")).withColumn("rule", wanted).select("blob", "path", "rule.*")
@@ -82,8 +87,8 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     )
     so_far = Window.partitionBy("blob", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     spans = (
-        versions.select("path", text.alias("text")).join(todo, "path")
-        .select("blob", found.alias("found"))
+        versions.alias("v").join(todo.alias("t"), F.expr("v.blob = t.blob and v.path <=> t.path"))
+        .select("t.blob", found.alias("found"))
         .select("blob", F.explode_outer("found").alias("f")).where("f is not null")
         .select("blob", "f.kind", F.posexplode("f.matches").alias("at", "m"))
         .dropDuplicates(["blob", "kind", "at"])
@@ -103,7 +108,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     findings = spark.read.schema(_LEDGER).parquet(ledger).where((F.size("spans") > 0) & current)
     return (
         paths.join(findings.groupBy("blob", "kind").agg(F.first("spans").alias("spans")), "blob")
-        .select("path", "kind", F.explode("spans").alias("s")).select("path", "kind", "s.start", "s.end")
+        .select("path", "kind", F.explode("spans").alias("s"), "blob").select("path", "kind", "s.start", "s.end", "blob")
     )
 
 

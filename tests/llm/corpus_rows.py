@@ -2,7 +2,7 @@
 
 import random
 
-DOCS = "doc_id long, text string, lang string, source string, n_chars long, words int, key string, start int"
+DOCS = "doc_id long, text string, lang string, source string, n_chars long, words int, key string, start int, id int, row int, spans int, blob int, label int"
 ITEM = "the quick brown fox jumps over one lazy dog near the old river bank"
 
 
@@ -21,7 +21,7 @@ def texts(seed=3):
 def documents(spark, values=None):
     """The texts as a table whose extra columns have names the operators use inside."""
     values = texts() if values is None else values
-    return spark.createDataFrame([(i * 3 % 1009, t, "en", f"s{i % 3}", 0, 1, "k", 2) for i, t in enumerate(values)], DOCS)
+    return spark.createDataFrame([(i * 3 % 1009, t, "en", f"s{i % 3}", 0, 1, "k", 2, 3, 4, 5, 6, 7) for i, t in enumerate(values)], DOCS)
 
 
 def pairs(df):

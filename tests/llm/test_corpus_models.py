@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -91,3 +92,26 @@ def test_pipeline_keeps_clean_documents_once(spark):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     kept = [d for r in corpus_pipeline.run(spark, folder).collect() for d in set(r.doc_ids)]
     assert len({docs[d] for d in kept}) == len(set(kept)) > len(docs) / 2
+
+
+def test_stages_keep_rows_with_null_and_repeated_ids_apart(spark, tmp_path):
+    line = lambda seed, n=40: " ".join(f"w{random.Random(seed * 1000 + i).randint(0, 999)}" for i in range(n))
+    leak, secret = line(1, 12), "deadbeefdeadbeef"  # made up for the test
+    texts = [(None, line(2)), (None, f"{line(3)} {leak}"), (7, line(4)), (7, line(4)), (7, f"{line(5)} {leak}"), (8, line(4)),
+             (7, f"{line(6)} {secret}"), (None, f"{secret} {line(7)}"), (9, None), (10, "")]
+    docs = documents(spark, [])
+    docs = spark.createDataFrame([(d, t, None, "s", 0, 1, "k", 2, 3, 4, 5, 6, 7) for d, t in texts], docs.schema)
+    tables = {"labels": "doc_id long, quality int", "benchmark": "item_id long, text string"}
+    for name, schema in tables.items():
+        rows = [(1, leak)] if name == "benchmark" else []
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    left = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, str(tmp_path))
+        assert left.columns == docs.columns
+    hidden = lambda t: t and t.replace(secret, "[secret]")
+    want = [(d, hidden(t)) for d, t in [texts[0], texts[2], *texts[6:9]]]
+    order = lambda rows: sorted(rows, key=str)
+    assert order((r.doc_id, r.text) for r in left.collect()) == order(want)
+    packed = corpus_pipeline.STAGES[-1][1](spark, left, str(tmp_path)).collect()
+    assert order(d for r in packed for d in r.doc_ids) == order(d for d, t in want if t)
