@@ -44,7 +44,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a ten-word window of a benchmark item."""
-    rows = _identified(docs)
+    # The index repeats the id for every word, so it gets a short one.
+    rows = _identified(docs).withColumn("doc_id", F.xxhash64("doc_id"))
     found = contamination(rows, read_table(spark, sf_dir, "benchmark"))
     return rows.join(found.where("contaminated"), "doc_id", "left_anti").select("row.*")
 
