@@ -10,13 +10,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import stored
+from shelfcast.llm.common import small_side, stored
 from shelfcast.llm.suffixes import sort_suffixes
 from shelfcast.llm.windows import (
     MIX, TWIST, groups_of, joined_spans, mixed, sliding, text_chunks, without,
 )
 
 GRAM = 40  # bytes of the pieces by which equal windows find each other
+CROWDED = 1_000_000  # bytes of runs under one key beyond which their windows are compared by hash
 REGIONS = "key bigint, digest bigint, doc_id bigint, start int, n int, kind int"
 _FIELDS = ["key", "digest", "doc_id", "start", "n", "kind"]
 # Kinds of runs: to be compared with others, also repeating within itself, known to be a repeat.
@@ -67,6 +68,23 @@ def _rows(key, digest, doc, start, n, kind) -> pa.RecordBatch:
         pa.array(start, pa.int32()), pa.array(n, pa.int32()), pa.array(kind, pa.int32())], _FIELDS)
 
 
+def _settled(key, digest, doc, start, n, kind) -> Iterator[pa.RecordBatch]:
+    """The earliest of equal runs, and the later ones as known repeats, so a hot run sends one row per chunk."""
+    by = np.lexsort((start, doc, digest, key))
+    key, digest, doc, start, n, kind = (x[by] for x in (key, digest, doc, start, n, kind))
+    new = groups_of(key, digest)
+    yield _rows(key[new], digest[new], doc[new], start[new], n[new], kind[new])
+    doc, start, n = doc[~new], start[~new], n[~new]
+    by = np.lexsort((start, doc))
+    doc, start, n = doc[by], start[by], n[by]
+    head = np.ones(len(doc), bool)
+    head[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + n[:-1])
+    if len(doc):
+        at = np.flatnonzero(head)
+        spread = mixed(doc[at].astype(np.uint64) * MIX + start[at].astype(np.uint64)).view(np.int64)
+        yield _rows(spread, spread, doc[at], start[at], np.add.reduceat(n, at), np.full(len(at), REPEAT))
+
+
 def _cut_regions(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_chunks(batches, 4_000_000):
@@ -74,21 +92,7 @@ def _cut_regions(length: int):
             if not found or not len(found[0]):
                 continue
             key, digest, owner, start, n, kind = found
-            doc = np.array(ids, np.int64)[owner]
-            by = np.lexsort((start, doc, digest, key))
-            key, digest, doc, start, n, kind = (x[by] for x in (key, digest, doc, start, n, kind))
-            new = groups_of(key, digest)
-            yield _rows(key[new], digest[new], doc[new], start[new], n[new], kind[new])
-            # Later copies inside this chunk are settled here, so a hot key sends one row per chunk.
-            doc, start, n = doc[~new], start[~new], n[~new]
-            by = np.lexsort((start, doc))
-            doc, start, n = doc[by], start[by], n[by]
-            head = np.ones(len(doc), bool)
-            head[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + n[:-1])
-            if len(doc):
-                at = np.flatnonzero(head)
-                spread = mixed(doc[at].astype(np.uint64) * MIX + start[at].astype(np.uint64)).view(np.int64)
-                yield _rows(spread, spread, doc[at], start[at], np.add.reduceat(n, at), np.full(len(at), REPEAT))
+            yield from _settled(key, digest, np.array(ids, np.int64)[owner], start, n, kind)
 
     return cut
 
@@ -122,15 +126,42 @@ def _match_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _rows(*([x] for x in held))
 
 
-def _fetch_bytes(length: int):
+def _fetch_bytes(length: int, size: int = 500_000):
+    """Fetch the bytes of runs; of crowded ones only a row per window, keyed by the window's 128-bit hash."""
+
+    def hashed(docs, starts, parts):
+        windows = np.array([len(p) for p in parts]) - length + 1
+        code = np.frombuffer(b"".join(
+            xxhash.xxh3_128_digest(p[i : i + length]) for p in parts for i in range(len(p) - length + 1)), "<i8")
+        inner = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        one = np.ones(len(inner), np.int64)
+        found = _settled(code[::2], code[1::2], np.repeat(np.array(docs, np.int64), windows),
+                         np.repeat(np.array(starts, np.int64), windows) + inner, one, one * PLAIN)
+        for rows in found:
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.nulls(len(rows), pa.binary())], [*_FIELDS, "bytes"])
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, starts, parts, held = [], [], [], 0
         for batch in batches:
             for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([r["key"] for r in runs], pa.int64()), pa.array([doc] * len(runs), pa.int64()),
-                    pa.array([r["start"] for r in runs], pa.int32()),
-                    pa.array([text[r["start"] : r["start"] + r["n"] + length - 1] for r in runs], pa.binary()),
-                ], ["key", "doc_id", "start", "bytes"])
+                few = [r for r in runs if not r["crowded"]]
+                start, n = (np.array([r[c] for r in few], np.int64) for c in ("start", "n"))
+                key = np.array([r["key"] for r in few], np.int64)
+                rows = _rows(key, key, np.full(len(few), doc), start, n, np.full(len(few), PLAIN))
+                part = pa.array([text[r["start"] : r["start"] + r["n"] + length - 1] for r in few], pa.binary())
+                yield pa.RecordBatch.from_arrays([*rows.columns, part], [*_FIELDS, "bytes"])
+                for r in runs:
+                    end = r["start"] + r["n"]
+                    for at in range(r["start"], end if r["crowded"] else r["start"], size):
+                        docs.append(doc)
+                        starts.append(at)
+                        parts.append(text[at : min(at + size, end) + length - 1])
+                        held += len(parts[-1])
+                        if held >= size:
+                            yield from hashed(docs, starts, parts)
+                            docs, starts, parts, held = [], [], [], 0
+        if docs:
+            yield from hashed(docs, starts, parts)
 
     return fetch
 
@@ -199,26 +230,31 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     Equal strings share their smallest gram, so texts are cut into runs of windows
     keyed by it and only runs with a common key meet. Runs with equal bytes are
     settled by digest; the rest, which lie around edits and the ends of shared
-    passages, are ordered by a deep-shallow suffix sort per key. ``length`` must be
-    at least 8.
+    passages, are ordered by a deep-shallow suffix sort per key. A passage that very
+    many documents hold gives more such runs than one task can sort; their windows
+    are then told apart by digest too. ``length`` must be at least 8.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    regions = stored(
-        texts.mapInArrow(_cut_regions(length), REGIONS).repartition("key")
-        .sortWithinPartitions("key", "digest", "doc_id", "start").mapInArrow(_match_regions, REGIONS),
-        "regions",
-    )
+    matched = lambda rows: (
+        rows.repartition("key").sortWithinPartitions("key", "digest", "doc_id", "start").mapInArrow(_match_regions, REGIONS))
+    regions = stored(matched(texts.mapInArrow(_cut_regions(length), REGIONS)), "regions")
+    near = regions.where(F.col("kind") != REPEAT)
+    crowded = stored(
+        near.groupBy("key").agg(F.sum(F.col("n") + length - 1).alias("size")).where(F.col("size") > CROWDED)
+        .select("key", F.lit(True).alias("crowded")), "crowded")
     near = (
-        regions.where(F.col("kind") != REPEAT).groupBy("doc_id")
-        .agg(F.collect_list(F.struct("key", "start", "n")).alias("runs"))
+        near.join(small_side(crowded), "key", "left").groupBy("doc_id")
+        .agg(F.collect_list(F.struct("key", "start", "n", "crowded")).alias("runs"))
     )
+    pieces = stored(texts.join(near, "doc_id").mapInArrow(_fetch_bytes(length), REGIONS + ", bytes binary"), "pieces")
     sorted_runs = (
-        texts.join(near, "doc_id").mapInArrow(_fetch_bytes(length), "key bigint, doc_id bigint, start int, bytes binary")
+        pieces.where("bytes is not null").select("key", "doc_id", "start", "bytes")
         .repartition("key").sortWithinPartitions("key")
         .mapInArrow(_sort_runs(length), "doc_id bigint, start int, n int")
     )
+    known = regions.union(matched(pieces.where("bytes is null").drop("bytes"))).where(F.col("kind") == REPEAT)
     repeats = (
-        regions.where(F.col("kind") == REPEAT).select("doc_id", "start", "n").union(sorted_runs)
+        known.select("doc_id", "start", "n").union(sorted_runs)
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     )
     return texts.join(repeats, "doc_id", "left").mapInArrow(
