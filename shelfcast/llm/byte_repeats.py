@@ -68,13 +68,20 @@ def _rows(key, digest, doc, start, n, kind) -> pa.RecordBatch:
         pa.array(start, pa.int32()), pa.array(n, pa.int32()), pa.array(kind, pa.int32())], _FIELDS)
 
 
+def _later(new, doc, start) -> np.ndarray:
+    """True for rows at another place than the first of their group; repeated document rows stand at one place."""
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    return (doc != doc[first]) | (start != start[first])
+
+
 def _settled(key, digest, doc, start, n, kind) -> Iterator[pa.RecordBatch]:
     """The earliest of equal runs, and the later ones as known repeats, so a hot run sends one row per chunk."""
     by = np.lexsort((start, doc, digest, key))
     key, digest, doc, start, n, kind = (x[by] for x in (key, digest, doc, start, n, kind))
     new = groups_of(key, digest)
     yield _rows(key[new], digest[new], doc[new], start[new], n[new], kind[new])
-    doc, start, n = doc[~new], start[~new], n[~new]
+    later = _later(new, doc, start)
+    doc, start, n = doc[later], start[later], n[later]
     by = np.lexsort((start, doc))
     doc, start, n = doc[by], start[by], n[by]
     head = np.ones(len(doc), bool)
@@ -115,8 +122,9 @@ def _match_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         if held is not None:
             rows = [np.concatenate(([h], x)) for h, x in zip(held, rows)]
         new = groups_of(rows[0], rows[1])
-        if not new.all():
-            yield _rows(*(x[~new] for x in rows[:5]), np.full((~new).sum(), REPEAT))
+        later = _later(new, rows[2], rows[3])
+        if later.any():
+            yield _rows(*(x[later] for x in rows[:5]), np.full(later.sum(), REPEAT))
         rows = [x[new] for x in rows]
         same = np.concatenate(([linked], rows[0][1:] == rows[0][:-1]))
         shared = same[:-1] | same[1:] | (rows[5][:-1] == PERIODIC)
@@ -188,16 +196,18 @@ def _sort_runs(length: int, size: int = 1_000_000):
         return pa.RecordBatch.from_arrays([pa.array(doc[at], pa.int64()), pa.array(start[at], pa.int32()), pa.array(n, pa.int32())], ["doc_id", "start", "n"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, starts, parts, held, last = [], [], [], 0, None
+        docs, starts, parts, held, last = [], [], [], 0, (None,) * 3
         for batch in batches:
             for key, doc, start, part in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                if held >= size and key != last:
+                if (key, doc, start) == last:  # from a repeated document row
+                    continue
+                if held >= size and key != last[0]:
                     yield settle(docs, starts, parts)
                     docs, starts, parts, held = [], [], [], 0
                 docs.append(doc)
                 starts.append(start)
                 parts.append(part)
-                held, last = held + len(part), key
+                held, last = held + len(part), (key, doc, start)
         if docs:
             yield settle(docs, starts, parts)
 
@@ -225,7 +235,8 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     strings never cross documents, may overlap, and are judged on the input.
     Returns (doc_id, n_bytes, removed: sorted disjoint spans, kept: the remaining
     bytes). Null and empty texts have no bytes and lose none. doc_id is an integer;
-    rows without one have no place in the order and are left out.
+    rows without one have no place in the order and are left out. Rows that repeat
+    a doc_id and its text are one document: each of them gets its result.
 
     Equal strings share their smallest gram, so texts are cut into runs of windows
     keyed by it and only runs with a common key meet. Runs with equal bytes are
@@ -249,7 +260,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     pieces = stored(texts.join(near, "doc_id").mapInArrow(_fetch_bytes(length), REGIONS + ", bytes binary"), "pieces")
     sorted_runs = (
         pieces.where("bytes is not null").select("key", "doc_id", "start", "bytes")
-        .repartition("key").sortWithinPartitions("key")
+        .repartition("key").sortWithinPartitions("key", "doc_id", "start")
         .mapInArrow(_sort_runs(length), "doc_id bigint, start int, n int")
     )
     known = regions.union(matched(pieces.where("bytes is null").drop("bytes"))).where(F.col("kind") == REPEAT)
