@@ -64,13 +64,14 @@ def find_phrases(
         .where((F.col("at") == 0) | (F.col("at") + window <= F.col("length")))
         .select("item", F.slice(F.array_sort("near"), 1, rarest).alias("probe")).distinct()
         .select("item", F.size("probe").alias("needed"), F.xxhash64("probe").alias("key"),
-                F.explode("probe").alias("p"))
-        .select("item", "needed", "key", F.col("p.at").alias("at"), F.col("p.term").alias("term"))
+                F.posexplode("probe").alias("i", "p"))
+        .select("item", "needed", "key", F.expr("shiftleft(1L, i)").alias("bit"), F.col("p.at").alias("at"), F.col("p.term").alias("term"))
     )
     places = (
         index.where(F.col("term") != END).join(small_side(stored(probes, "probes")), "term")
         .groupBy("item", "key", "needed", "doc_id", (F.col("pos") - F.col("at")).alias("shift"))
-        .agg(F.count("*").alias("found")).where("found = needed")
+        # One bit per term: repeated document rows have each posting several times.
+        .agg(F.bit_or("bit").alias("found")).where("bit_count(found) = needed")
         .groupBy("doc_id", "item").agg(F.collect_set("shift").alias("shifts"))
     )
     places = (
