@@ -85,7 +85,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, read them back and report each record."""
     folder = new_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    page = lambda c: F.regexp_extract(c, r"(-?\d+)>$", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return read_archives(spark, folder).select(
         page("record_id").alias("page_id"),
         F.coalesce(F.length("payload"), F.col("payload_length").cast("int")).cast("long").alias("payload_bytes"),

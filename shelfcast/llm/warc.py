@@ -36,7 +36,8 @@ def write_archives(pages: DataFrame, path: str, least: int = 1000) -> None:
     The payload is the html in UTF-8; null html is an empty payload. Of records with
     equal payloads of at least ``least`` bytes, the one with the largest page_id holds
     the payload and the others are revisits that refer to it. Control characters and
-    blanks in a url are escaped, a null url is left out. Files are written by Spark,
+    blanks in a url are escaped, a null url is left out. A page without a page_id gets
+    a random record id and always holds its payload. Files are written by Spark,
     so any of its file systems will do; an empty table gives an archive without records.
     """
     payload = F.coalesce("html", F.lit(""))
@@ -52,7 +53,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 1000) -> None:
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         line(HEADERS["type"], F.when(revisit, "revisit").otherwise("response")),
-        line(HEADERS["record_id"], urn("page_id")),
+        line(HEADERS["record_id"], F.coalesce(urn("page_id"), F.expr("concat('<urn:uuid:', uuid(), '>')"))),
         line(HEADERS["date"], F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(line(HEADERS["target_uri"], F.regexp_replace("url", r"[\x00-\x20\x7F]+", "%20")), F.lit("")),
         F.when(revisit, F.concat(line(HEADERS["refers_to"], urn("original")), line("WARC-Profile", F.lit(_PROFILE)))).otherwise(""),

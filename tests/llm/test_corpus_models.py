@@ -9,6 +9,7 @@ import pytest
 from corpus_rows import documents, pairs
 
 import corpus_pipeline
+from shelfcast.llm.jobs import archived_pages
 from shelfcast.llm.neighbours import nearest
 from shelfcast.llm.packing import pack_sequences
 from shelfcast.llm.quality import fit_quality, score_quality
@@ -72,6 +73,16 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert read_archives(spark, f"{tmp_path}/a", payload=False).where("payload is not null").count() == 0
 
 
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    big = "<p>é</p>" * 200
+    pages = [(None, "u", big), (None, "u", big), (None, None, None), (-4, "u", big), (9, "u", big)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in archived_pages(spark, str(tmp_path)).collect()]
+    size = len(big.encode())
+    want = [(None, size, "response", None)] * 2 + [(None, 0, "response", None), (-4, size, "revisit", 9), (9, size, "response", None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_quality_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
