@@ -68,7 +68,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 1000) -> None:
 
 @dataclass
 class ArchiveFile(InputPartition):
-    """One archive file to read."""
+    """One archive file to read; an empty path stands for an archive without records."""
 
     path: str
 
@@ -97,9 +97,12 @@ class WarcReader(DataSourceReader):
         if found.type == pafs.FileType.File:
             return [ArchiveFile(path)]
         files = system.get_file_info(pafs.FileSelector(path, recursive=True))
-        return [ArchiveFile(f.path) for f in files if f.type == pafs.FileType.File and f.size and f.base_name[0] not in "._"]
+        # Spark needs a partition even where there is nothing to read.
+        return [ArchiveFile(f.path) for f in files if f.type == pafs.FileType.File and f.size and f.base_name[0] not in "._"] or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
+        if not partition.path:
+            return
         system, _ = pafs.FileSystem.from_uri(self.uri)
         kinds = [*[pa.string()] * len(HEADERS), pa.binary()]
         names = [*HEADERS, "payload"]

@@ -73,6 +73,11 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert read_archives(spark, f"{tmp_path}/a", payload=False).where("payload is not null").count() == 0
 
 
+def test_an_archive_may_hold_no_records(spark, tmp_path):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert archived_pages(spark, str(tmp_path)).collect() == []
+
+
 def test_pages_without_an_id_are_archived(spark, tmp_path):
     big = "<p>é</p>" * 200
     pages = [(None, "u", big), (None, "u", big), (None, None, None), (-4, "u", big), (9, "u", big)]
