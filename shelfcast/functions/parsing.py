@@ -38,6 +38,7 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+INTEGER = r"^[+-]?\d+$"
 # Decimal numbers as people write them; type suffixes and hexadecimal are not numbers.
 DECIMAL = r"(?i)^[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|inf(inity)?)$"
 
@@ -52,6 +53,14 @@ def parse_number(c: Column | str, dtype: DataType | None = None) -> Column:
     return nan_to_null(d)
 
 
+def parse_cell(text: Column, dtype: str) -> Column:
+    """Cell text as a value of ``dtype``; text that is not written as a number of that type is null."""
+    if dtype == "string":
+        return text
+    trimmed = trim_ws(text)
+    return F.when(trimmed.rlike(INTEGER if dtype == "bigint" else DECIMAL), trimmed.try_cast(dtype))
+
+
 def truncate_to_long(d: Column) -> Column:
     """A double truncated toward zero; non-finite or out-of-range values are null."""
     return F.when(~F.isnan(d), d).try_cast("bigint")

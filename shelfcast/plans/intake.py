@@ -123,8 +123,8 @@ def dataset_intake(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def infer_roles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Id and target columns of every folder's train, test and template trio.
 
-    Uses each folder's chosen ``train``, ``test`` and ``sample_submission`` file
-    (plain or archived): header names, inferred train types and distinct
+    Uses the file with the smallest path of each folder and role (plain or
+    archived), roles following from the file names as in ``discover_dataset``: header names, inferred train types and distinct
     non-null counts of the test columns, computed for all folders at once.
     """
     out = output_dir(spark, "infer_roles", out_dir)
@@ -132,9 +132,7 @@ def infer_roles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     lines = _all_lines(files, _unzipped(spark, files, out))
     name = dsf.name_of(F.regexp_replace("source", "^.*!", ""))
     folder = dsf.folder_of(F.regexp_replace("source", "!.*$", ""))
-    role_of = {"train.csv": "train", "test.csv": "test", "sample_submission.csv": "template"}
-    keyed = lines.withColumn("_role", F.coalesce(*[F.when(name == k, F.lit(v)) for k, v in role_of.items()]))
-    keyed = keyed.where(F.col("_role").isNotNull()).withColumn("dataset", folder)
+    keyed = lines.withColumn("_role", dsf.file_role(name)).where(F.col("_role") != "auxiliary").withColumn("dataset", folder)
     first = keyed.groupBy("dataset", "_role").agg(F.min("source").alias("source"))
     chosen = keyed.join(first.select("source"), "source", "left_semi")
     prof = dsf.profile_csv_tables(chosen.select("source", "line_no", "line"))
@@ -154,7 +152,7 @@ def infer_roles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             "columns", lambda c, i: F.struct(c["name"].alias("name"),
                                              F.coalesce(F.col("_nd")[i], F.lit(0)).cast("bigint").alias("n_distinct"))
         ))).alias("_test"),
-        F.max(F.when(F.col("_role") == "template", F.transform("columns", lambda c: c["name"]))).alias("_tmpl"),
+        F.max(F.when(F.col("_role") == "sample_submission", F.transform("columns", lambda c: c["name"]))).alias("_tmpl"),
     )
     train_cols = F.transform(F.coalesce("_train", F.array()), lambda c: F.struct(
         c["name"].alias("name"), c["dtype"].alias("dtype")))

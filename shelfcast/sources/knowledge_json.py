@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.text import STRICT_JSON
+
 ENTRY_SCHEMA = "doc_id bigint, title string, content string, type string, tags array<string>"
 
 
@@ -23,14 +25,14 @@ def read_knowledge_json(spark: SparkSession, folder: str) -> DataFrame:
     else:
         source = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
     files = raw.select(source.alias("source"), F.col("value"))
-    as_list = F.from_json("value", "array<string>")
-    as_map = F.from_json("value", "map<string,string>")
+    as_list = F.from_json("value", "array<string>", STRICT_JSON)
+    as_map = F.from_json("value", "map<string,string>", STRICT_JSON)
     listed = files.select("source", F.explode(as_list).alias("item")).select(
         "source", F.lit(None).cast("string").alias("key"), "item"
     )
     mapped = files.select("source", F.explode(as_map).alias("key", "item"))
     items = listed.unionByName(mapped).where(F.regexp_replace("item", r"^\s+", "").startswith("{"))
-    obj = F.from_json("item", ENTRY_SCHEMA)
+    obj = F.from_json("item", ENTRY_SCHEMA, STRICT_JSON)
     parsed = items.select("source", "key", obj.alias("o")).where(F.col("o").isNotNull())
     return parsed.select(
         F.col("o.doc_id").alias("doc_id"),

@@ -178,3 +178,32 @@ def test_manifest_matches_plain_python(spark):
         g = got[p]
         assert (g.dataset, g.file, g.role, g.aux_kind) == (folder, name, role, kind)
         assert g.chosen == (firsts[(folder, role, kind)] == p)
+
+
+def test_cells_that_are_no_numbers_are_null_or_text(spark):
+    rows = [("/d/x.csv", i + 1, line) for i, line in enumerate(["id,sales", "1,5d", "2.0,1.5f", " 3,0x10", "4, 2.5"])]
+    lines = spark.createDataFrame(rows, "source string, line_no long, line string")
+    got = dsf.parse_csv_tables(lines, [("id", "bigint"), ("sales", "double")]).orderBy("line_no").collect()
+    assert [(r.id, r.sales) for r in got] == [(1, None), (None, None), (3, None), (4, 2.5)]
+    columns = dsf.profile_csv_tables(lines).first().columns
+    assert [c.dtype for c in columns] == ["double", "string"]
+
+
+def test_knowledge_json_must_be_valid_json(spark, tmp_path):
+    # Made-up files: single quotes and NaN are no JSON.
+    (tmp_path / "a.json").write_text("[{'doc_id': 1}]")
+    (tmp_path / "b.json").write_text('[{"doc_id": 2, "content": NaN}]')
+    (tmp_path / "c.json").write_text('[{"doc_id": 3, "content": "x"}]')
+    assert [r.doc_id for r in read_knowledge_json(spark, str(tmp_path)).collect()] == [3]
+
+
+def test_roles_follow_file_names(spark, tmp_path):
+    from shelfcast.plans import intake
+
+    # Made-up folder whose files carry other names than train.csv and test.csv.
+    files = {"sales_train.csv": b"row,region,units\n1,n,5\n2,s,6\n", "holdout_test.csv": b"row,region\n3,n\n4,n\n",
+             "my_submission.csv": b"row,units\n3,0\n4,0\n", "stores.csv": b"region\nn\n"}
+    rows = [(f"/d/a/{n}", len(c), dt.datetime(2024, 1, 1), bytearray(c)) for n, c in files.items()]
+    spark.createDataFrame(rows, FILES).write.parquet(f"{tmp_path}/dataset_files.parquet")
+    got = intake.infer_roles(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [tuple(r) for r in got] == [("/d/a", "row", "units")]
