@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfcast.session import written
+
 
 def bucketed_row_number(df: DataFrame, partition_cols: list[str], order: list[Column],
                         bucket: Column, out_col: str = "rank") -> DataFrame:
@@ -25,3 +27,27 @@ def bucketed_row_number(df: DataFrame, partition_cols: list[str], order: list[Co
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
     out = local.join(offsets, [*partition_cols, "_bkt"], "left")
     return out.withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("int")).drop("_bkt", "_rn", "_off")
+
+
+def numbered(df: DataFrame, order: list[Column | str], out_col: str = "position") -> DataFrame:
+    """Add the place of every row in ``order``, counted from 0, without sorting all rows in one task.
+
+    Rows are cut into ranges at splitters that Spark samples, as many as there are
+    shuffle partitions, and each range counts the rows of earlier ones on top of its own.
+    Equal rows would all fall into one range, so end ``order`` with a key that tells
+    rows apart. Rows are written once, to the shared folder, so that a repeated task
+    finds them where they were; pass only the columns that are needed later.
+    """
+    # The upper bits of the id are the number of the range, the lower 33 the place in it.
+    at = F.monotonically_increasing_id()
+    placed = written(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", at), "numbered")
+    part = F.shiftright("_at", 33).alias("_part")
+    sizes = placed.groupBy(part).agg(F.count("*").alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    # One row per range, however many rows there are.
+    return (
+        placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+        .withColumn(out_col, F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
+        .drop("_part", "_before", "_at")
+    )

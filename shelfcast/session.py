@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +85,18 @@ def checkpointed(df: DataFrame, spark: SparkSession) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared directory and read it back.
+
+    Like a checkpoint this cuts the lineage, but as compressed Parquet of which later
+    steps read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/shelfcast/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists; Spark creates it only when a write commits."""
     jvm = spark.sparkContext._jvm
