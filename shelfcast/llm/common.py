@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import string
-import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import shared_dir
+from shelfcast.session import written as stored
 
 # Runs of ASCII letters and digits or of any character beyond ASCII, after lower-casing.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -27,18 +26,6 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(lower_ascii(text), F.lit(WORD_PATTERN), F.lit(0))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared checkpoint directory and read it back.
-
-    This cuts the lineage: later steps, and tasks repeated after an executor is
-    lost, read the table instead of computing it again.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/shelfcast/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def small_side(df: DataFrame, most: int = 500_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``most`` rows; beyond that Spark picks the join."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df

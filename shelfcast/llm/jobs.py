@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.byte_repeats import remove_repeated_bytes
 from shelfcast.llm.licenses import find_licenses
+from shelfcast.llm.manifest import prove_rows
 from shelfcast.llm.neighbours import nearest
 from shelfcast.llm.packing import pack_sequences
 from shelfcast.llm.passages import contamination
+from shelfcast.llm.periodic_runs import collapse_runs
 from shelfcast.llm.quality import fit_quality, score_quality
 from shelfcast.llm.secrets import RULES, scan_versions
+from shelfcast.llm.sharding import hilbert_shards
 from shelfcast.llm.simhash import near_duplicates
 from shelfcast.llm.warc import read_archives, write_archives
 from shelfcast.llm.word_repeats import remove_repeated_passages
@@ -117,3 +120,30 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def collapsed_documents(documents: DataFrame) -> DataFrame:
+    """Periodic runs of each document, the longest of them, and a digest of what is left without their repeats."""
+    found = collapse_runs(documents)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), "best.length",
+        (-F.col("best.period")).alias("period"), F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen shards of equal row counts, each narrow in language, source and length of its documents."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), "lang", "source", "n_chars")
+    placed = hilbert_shards(rows, ["lang", "source", "n_chars"], ties=["doc_id", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def proved_documents(documents: DataFrame, received_text: str) -> DataFrame:
+    """Manifest of the documents, each checked with the text of column ``received_text`` in place of its own."""
+    return prove_rows(documents, ["doc_id", "source", "lang", "n_chars", "text"], received={"text": received_text})
