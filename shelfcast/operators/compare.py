@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfcast.operators.ranking import bucketed_row_number
+from shelfcast.operators.ranking import numbered
 
 # The compared metrics, and whether lower values are better.
 METRICS = [
@@ -75,12 +75,12 @@ def rank_by_metric(long: DataFrame) -> DataFrame:
 def rank_overall(scored: DataFrame) -> DataFrame:
     """Rank every run of a competition by overall score, descending, stable in run order.
 
-    A competition may hold a large share of all runs, so the ranking is
-    numbered in score buckets (tenths of a point) and offset per bucket.
+    A competition may hold a large share of all runs, and many runs one score; the
+    ranking is cut by score and run order, so neither falls to one task.
     """
     order = [F.col("overall_score").desc(), *[F.col(c).asc() for c in RUN_ORDER]]
-    bucket = F.floor(-F.col("overall_score") * 10).cast("long")
-    return bucketed_row_number(scored, [COMP], order, bucket, "rank")
+    ranked = numbered(scored, order, "rank", by=[COMP])
+    return ranked.withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 def best_by_metric(ranked: DataFrame) -> DataFrame:
