@@ -68,25 +68,52 @@ def tfidf_index(docs: DataFrame, stop_words: list[str] | None = None,
     return _normalised(tf, "doc_id", vocab.select("term", "idf")), vocab
 
 
+def promising_pairs(q: DataFrame, postings: DataFrame, key: str, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs of query and entry that can still score above ``threshold``, and the query terms left to add.
+
+    The terms of a query are taken from the rarest on. What a term and all later ones can add
+    at most follows from the largest entry weight of each term, and from the entries'
+    length of 1. Terms from where that is no more than the threshold are left aside: an entry
+    that shares only these cannot pass. Common terms thus pair up nothing. Then pairs whose score so
+    far plus the most that is left stays below the threshold go as well.
+    """
+    terms = postings.groupBy("term").agg(F.count("*").alias("_df"), F.max("_wd").alias("_most"))
+    later = Window.partitionBy(key).orderBy("_df", "term").rowsBetween(0, Window.unboundedFollowing)
+    # The vocabulary is capped, so its terms fit every task. The margin covers rounding.
+    rest = F.least(F.sum(F.col("_wq") * F.col("_most")).over(later), F.sqrt(F.sum(F.col("_wq") * F.col("_wq")).over(later))) + 1e-9
+    ordered = q.join(F.broadcast(terms), "term").withColumn("_rest", rest)
+    aside = ordered.where(F.col("_rest") <= threshold)
+    left = aside.groupBy(key).agg(F.max("_rest").alias("_left"))
+    scored = ordered.where(F.col("_rest") > threshold).join(postings, "term").groupBy(key, "doc_id").agg(
+        F.sum(F.col("_wq") * F.col("_wd")).alias("_sum"))
+    pairs = scored.join(left, key, "left").where(F.col("_sum") + F.coalesce("_left", F.lit(0.0)) > threshold)
+    return pairs.select(key, "doc_id", "_sum"), aside.select(key, "term", "_wq")
+
+
+def similar_pairs(q: DataFrame, postings: DataFrame, key: str, threshold: float) -> DataFrame:
+    """``key, doc_id, similarity`` of all pairs of ``q(key, term, _wq)`` and ``postings(doc_id, term, _wd)``
+    whose similarity is above ``threshold``, which must not be negative."""
+    pairs, aside = promising_pairs(q, postings, key, threshold)
+    rest = pairs.join(aside, key).join(postings, ["doc_id", "term"]).select(key, "doc_id", (F.col("_wq") * F.col("_wd")).alias("_sum"))
+    return pairs.union(rest).groupBy(key, "doc_id").agg(F.sum("_sum").alias("similarity")).where(F.col("similarity") > threshold)
+
+
 def tfidf_topk(postings: DataFrame, vocab: DataFrame, queries: DataFrame, key: str, text: Column,
                k: int = 5, threshold: float = 0.2, stop_words: list[str] | None = None) -> DataFrame:
     """Per query: the k entries with the highest cosine, kept only if strictly above ``threshold``.
 
-    Query weights use the fitted vocabulary and idf. Scores are sums over shared
-    terms of query weight x entry weight: the query postings meet the entry
-    postings on ``term`` (adaptive execution broadcasts the smaller side), and
-    the products are summed per (query, entry) with partial aggregation.
-    Ties, equal to 9 decimals, go to the smaller doc_id.
+    Query weights use the fitted vocabulary and idf; a score is the sum over shared
+    terms of query weight x entry weight (see ``similar_pairs``). Ties, equal to 9
+    decimals, go to the smaller doc_id.
     """
     if stop_words is None:
         stop_words = default_stop_words()
     q_tf = term_counts(queries, key, text, stop_words)
     q = _normalised(q_tf, key, vocab.select("term", "idf")).withColumnRenamed("weight", "_wq")
-    pairs = q.join(postings.withColumnRenamed("weight", "_wd"), "term")
-    sims = pairs.groupBy(key, "doc_id").agg(F.sum(F.col("_wq") * F.col("_wd")).alias("similarity"))
+    sims = similar_pairs(q, postings.withColumnRenamed("weight", "_wd"), key, threshold)
     w = Window.partitionBy(key).orderBy(F.round("similarity", 9).desc(), F.col("doc_id").asc())
     ranked = sims.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.where(F.col("similarity") > F.lit(threshold)).select(key, "rank", "doc_id", "similarity")
+    return ranked.select(key, "rank", "doc_id", "similarity")
 
 
 def _grams(text: Column, n: int = GRAM) -> Column:

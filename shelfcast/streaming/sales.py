@@ -9,13 +9,14 @@ so replaying a batch changes nothing.
 from __future__ import annotations
 
 import sys
+import threading
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfcast.functions.parsing import parse_date
@@ -135,8 +136,40 @@ def late_rows_per_date(spark: SparkSession, landing: str, out_dir: str | None =
     return counts.groupBy("date").agg(F.sum("late_rows").alias("late_rows"))
 
 
+class _Overtaken(StreamingQueryListener):
+    """Collects how many rows each micro-batch of a query dropped because the watermark had passed them."""
+
+    def __init__(self) -> None:
+        self.batches: dict[tuple[str, int], int] = {}
+        self.ended: set[str] = set()
+        self.news = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        dropped = sum(s.numRowsDroppedByWatermark for s in event.progress.stateOperators)
+        self.batches[str(event.progress.runId), event.progress.batchId] = dropped
+
+    def onQueryTerminated(self, event) -> None:
+        with self.news:
+            self.ended.add(str(event.runId))
+            self.news.notify_all()
+
+    def of(self, run_id: str) -> list[tuple[int, int]]:
+        """(batch, rows) of a finished query; its last news may arrive a moment after its end."""
+        with self.news:
+            if not self.news.wait_for(lambda: run_id in self.ended, timeout=60):
+                raise TimeoutError("the progress of the stream did not arrive")
+        return [(batch, n) for (run, batch), n in sorted(self.batches.items()) if run == run_id and n]
+
+
 def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | None = None,
-                             lateness_days: int = 7, max_files_per_trigger: int = 1) -> DataFrame:
+                             lateness_days: int = 7, max_files_per_trigger: int = 1,
+                             disorder: str = "1 day") -> DataFrame:
     """Daily sales total per store from deliveries, with corrections, dropping rows that arrive too late.
 
     A row is on time if it was loaded before the start of the day after its
@@ -146,6 +179,10 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | N
     micro-batch writes the totals it changed to ``<out>/totals/batch=<id>``, and
     the last batch of each (store_nbr, date) counts. Dropped late rows are
     counted per date into ``<out>/late`` by a second query.
+
+    Files may be read out of order: a row still counts if rows loaded up to ``disorder``
+    later were read before it. Rows overtaken by more than that are lost to the
+    totals; ``<out>/overtaken/run=<id>`` has their number per micro-batch.
     """
     out = output_dir(spark, "daily_store_sales_stream", out_dir)
     raw = read_deliveries(spark, landing, max_files_per_trigger)
@@ -158,7 +195,7 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | N
         F.unix_micros("loaded_at").alias("loaded_us"), deadline_ms.alias("deadline_ms"),
     )
     totals = (
-        rows.withWatermark("loaded_at", "0 seconds")
+        rows.withWatermark("loaded_at", disorder)
         .groupBy("store_nbr", "date")
         .applyInPandasWithState(_store_day_totals, TOTALS_SCHEMA, STATE_SCHEMA, "update",
                                 GroupStateTimeout.EventTimeTimeout)
@@ -167,9 +204,15 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | N
     def write_totals(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/totals/batch={batch_id}")
 
-    q = (totals.writeStream.foreachBatch(write_totals).option("checkpointLocation", f"{out}/checkpoint")
-         .outputMode("update").trigger(availableNow=True).start())
-    _run(q)
+    overtaken = _Overtaken()
+    spark.streams.addListener(overtaken)
+    try:
+        q = (totals.writeStream.foreachBatch(write_totals).option("checkpointLocation", f"{out}/checkpoint")
+             .outputMode("update").trigger(availableNow=True).start())
+        _run(q)
+        spark.createDataFrame(overtaken.of(str(q.runId)), "batch bigint, n_rows bigint").write.json(f"{out}/overtaken/run={q.runId}")
+    finally:
+        spark.streams.removeListener(overtaken)
     _run(q_late)
     written = spark.read.schema(f"{TOTALS_SCHEMA}, batch bigint").parquet(f"{out}/totals")
     last = written.groupBy("store_nbr", "date").agg(

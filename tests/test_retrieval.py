@@ -133,3 +133,21 @@ def test_search_context_falls_back_to_keywords(spark, out_dir):
     assert got[1].context == got[2].context and got[1].context.startswith("1. [note] Sales\n")
     assert got[3].n_hits == 1 and got[3].context.endswith("Relevance: 1.000")
     assert got[4].n_hits == 0 and got[4].context == rt.NO_KNOWLEDGE
+
+
+def test_pairs_that_cannot_pass_are_not_scored(spark, sf001):
+    from shelfcast.session import read_table
+
+    docs, tasks = read_table(spark, sf001, "knowledge_docs"), read_table(spark, sf001, "competitions")
+    postings, vocab = rt.tfidf_index(docs)
+    q = rt._normalised(rt.term_counts(tasks, "task_id", jobs.task_query(tasks), rt.default_stop_words()), "task_id",
+                       vocab.select("term", "idf")).withColumnRenamed("weight", "_wq")
+    entries = postings.withColumnRenamed("weight", "_wd")
+    sharing = {(r.task_id, r.doc_id): r.s for r in q.join(entries, "term").groupBy("task_id", "doc_id").agg(
+        F.sum(F.col("_wq") * F.col("_wd")).alias("s")).collect()}
+    for threshold in (0.2, 0.6):
+        want = {k: pytest.approx(s, abs=1e-9) for k, s in sharing.items() if s > threshold}
+        got = {(r.task_id, r.doc_id): r.similarity for r in rt.similar_pairs(q, entries, "task_id", threshold).collect()}
+        assert got == want
+        scored = rt.promising_pairs(q, entries, "task_id", threshold)[0].count()
+        assert len(want) <= scored < 0.8 * len(sharing)
