@@ -44,7 +44,7 @@ def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     out = output_dir(spark, "scan_csv", out_dir)
     files = _files(spark, data_dir)
     lines = dsf.train_csv_lines(files, _unzipped(spark, files, out))
-    return dsf.parse_csv_tables(lines, dsf.SALES_TRAIN_SCHEMA)
+    return dsf.parse_csv_tables(dsf.whole_records(lines), dsf.SALES_TRAIN_SCHEMA)
 
 
 def bundle_readiness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
