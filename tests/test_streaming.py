@@ -54,3 +54,25 @@ def test_rows_read_out_of_order_count_or_are_reported(spark, tmp_path, disorder,
         assert found == totals(deliveries) and overtaken == []
     else:
         assert found != totals(deliveries) and sum(r.n_rows for r in overtaken) > 0
+
+
+def test_uploads_in_pieces_are_checked_like_whole_ones(spark, tmp_path):
+    from shelfcast.operators.validate import validate_submissions
+    from shelfcast.streaming.submissions import SUBMISSION_SCHEMA, submission_stream_validation
+
+    rng = random.Random(8)
+    template = spark.createDataFrame([(i,) for i in range(50)], "id long")
+    values = [1.0, 2.5, None, float("nan"), float("inf"), -float("inf"), 7.0]
+    uploads = [(run, rng.choice([*range(60), None]), rng.choice(values)) for run in range(6) for _ in range(80)]
+    uploads += [(9, i, 1.0) for i in range(50)]
+    rng.shuffle(uploads)
+    check = lambda: {(r.run_id, r.check): r.n for r in submission_stream_validation(
+        spark, f"{tmp_path}/landing", template, f"{tmp_path}/out").collect()}
+    # The second call goes on where the first one stopped.
+    for part in (uploads[:300], uploads[300:]):
+        for k in range(3):
+            spark.createDataFrame(part[k::3], SUBMISSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        got = check()
+    want = validate_submissions(spark.createDataFrame(uploads, SUBMISSION_SCHEMA), template).collect()
+    assert got == {(r.run_id, r.check): r.n for r in want} and 9 not in {run for run, _ in got}
+    assert check() == got
