@@ -15,7 +15,7 @@ from shelfcast.llm.packing import pack_sequences
 from shelfcast.llm.passages import contamination
 from shelfcast.llm.periodic_runs import collapse_runs
 from shelfcast.llm.quality import fit_quality, score_quality
-from shelfcast.llm.secrets import RULES, scan_versions
+from shelfcast.llm.secrets import RULES, content_address, scan_versions
 from shelfcast.llm.sharding import hilbert_shards
 from shelfcast.llm.simhash import near_duplicates
 from shelfcast.llm.warc import read_archives, write_archives
@@ -38,9 +38,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark items, and whose."""
-    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), near=True)
     return found.select("doc_id", "n_words", "n_hit", "n_items",
-                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "near_ids")
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +103,20 @@ def passages_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of the secrets in each document, from a ledger of its own."""
+def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Counts and places of the secrets in each document.
+
+    With the ``ledger`` of an earlier run only new texts, and rules of a new version, are
+    scanned; without one the run starts a ledger of its own.
+    """
     documents = read_table(spark, data_dir, "documents")
-    found = scan_versions(documents.select(F.col("doc_id").alias("path"), "text"), new_folder(spark, "ledger"))
+    found = scan_versions(documents.select(F.col("doc_id").alias("path"), "text"), ledger or new_folder(spark, "ledger"))
     order = F.create_map(*[F.lit(x) for i, r in enumerate(RULES) for x in (r.kind, i)])
-    spans = found.groupBy(F.col("path").alias("doc_id")).agg(
+    spans = found.groupBy("path", "blob").agg(
         F.array_sort(F.collect_set(F.struct("start", order[F.col("kind")].alias("rank"), "end", "kind"))).alias("spans"))
-    spans = documents.select("doc_id").join(spans, "doc_id", "left")
+    # The content tells apart documents that share a doc_id or have none.
+    spans = documents.select("doc_id", content_address("text").alias("_blob")).join(
+        spans, F.col("doc_id").eqNullSafe(F.col("path")) & (F.col("_blob") == F.col("blob")), "left")
     count = lambda kind: F.coalesce(F.size(F.filter("spans", lambda s: s["kind"] == kind)), F.lit(0)).cast("long")
 
     def listed(chosen: Column) -> Column:

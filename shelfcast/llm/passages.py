@@ -109,40 +109,42 @@ def find_phrases(
 def find_near(index: DataFrame, items: DataFrame, terms: int = 3, within: int = 16) -> DataFrame:
     """Proximity matches: places where an item's rarest terms all stand close together.
 
-    Takes the ``terms`` rarest distinct terms of each item and returns (item_id,
-    doc_id, pos) for each posting of the rarest one that has all others at most
-    ``within`` words away. Lists are matched by blocks of ``within`` words, so only
+    Takes the ``terms`` rarest distinct terms of each item, among those that any document
+    holds, and returns (item_id, doc_id, pos) for each posting of the rarest one that has
+    all others at most ``within`` words away. Items with fewer such terms match nowhere. Lists are matched by blocks of ``within`` words, so only
     neighbouring postings of one document meet.
     """
     by_rarity = Window.partitionBy("item").orderBy("n", "term")
     chosen = (
-        _item_terms(index, items).select("item", "term", "n").distinct()
+        _item_terms(index, items).where("n > 0").select("item", "term", "n").distinct()
         .withColumn("rank", F.row_number().over(by_rarity)).where(F.col("rank") <= terms)
     )
-    needed = chosen.groupBy("item").agg((F.count("*") - 1).alias("needed"))
+    whole = chosen.groupBy("item").agg(F.count("*").alias("found")).where(F.col("found") == terms).select("item")
+    chosen = small_side(stored(chosen.join(whole, "item"), "rarest"))
     block = F.floor(F.col("pos") / within)
     hits = index.where(F.col("term") != END).join(chosen, "term")
-    first = hits.where("rank = 1").select("item", "doc_id", "pos").join(needed, "item")
+    first = hits.where("rank = 1").select("item", "doc_id", "pos")
     others = hits.where("rank > 1").select("item", "doc_id", F.col("pos").alias("other"), "rank",
                                            F.floor(F.col("pos") / within).alias("block"))
     near = (
         first.withColumn("block", F.explode(F.array(block - 1, block, block + 1)))
         .join(others, ["item", "doc_id", "block"]).where(F.abs(F.col("pos") - F.col("other")) <= within)
-        .groupBy("item", "doc_id", "pos", "needed").agg(F.count_distinct("rank").alias("found"))
-        .where("found = needed")
+        # One bit per term: repeated document rows have each posting several times.
+        .groupBy("item", "doc_id", "pos").agg(F.bit_or(F.expr("shiftleft(1L, rank)")).alias("found"))
+        .where(F.bit_count("found") == terms - 1)
     )
-    alone = first.where("needed = 0")
     return (
-        near.select("item", "doc_id", "pos").union(alone.select("item", "doc_id", "pos"))
+        near.select("item", "doc_id", "pos")
         .join(items.select("item", "item_id"), "item").select("item_id", "doc_id", "pos")
     )
 
 
-def contamination(documents: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def contamination(documents: DataFrame, items: DataFrame, window: int = 10, near: bool = False) -> DataFrame:
     """One row per document: its words, how many lie in benchmark windows, and of which items.
 
-    Columns: doc_id, n_words, n_hit, n_items, item_ids (sorted as text),
-    contaminated. Null and empty texts have no words; items without words never
+    Columns: doc_id, n_words, n_hit, n_items, item_ids (sorted as text), contaminated. With
+    ``near`` also near_ids: the items whose rarest words stand close together (see
+    ``find_near``), which shows reworded passages as well. Null and empty texts have no words; items without words never
     match; an item id given twice counts once. With no items every document is clean.
     """
     items = stored(item_words(items), "items")
@@ -156,10 +158,15 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = 10) -> D
             F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     )
     lengths = index.where(F.col("term") == END).select("doc_id", F.col("pos").cast("long").alias("n_words"))
-    return lengths.join(hits, "doc_id", "left").select(
+    found = lengths.join(hits, "doc_id", "left")
+    if near:
+        found = found.join(find_near(index, items).groupBy("doc_id").agg(
+            F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("near_ids")), "doc_id", "left")
+    return found.select(
         "doc_id", "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         F.col("n_hit").isNotNull().alias("contaminated"),
+        *([F.coalesce("near_ids", F.array().cast("array<string>")).alias("near_ids")] if near else []),
     )
