@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import parse_number
 from shelfcast.operators import encoders
+from shelfcast.operators.day_profiles import profile_periods, store_days
 from shelfcast.operators.impute import impute_defaults, impute_median
 from shelfcast.operators.joins import enrich_auxiliary, forward_fill
 from shelfcast.operators.prepare import calendar_features, holiday_flag
 from shelfcast.operators.profile import approx_profile_table, profile_table
 from shelfcast.operators.sampling import sample_cap
-from shelfcast.session import read_table
+from shelfcast.session import output_dir, read_table
 
 
 def _hist(spark, data_dir):
@@ -33,6 +34,17 @@ def approx_profile_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_profile_table(_hist(spark, data_dir))
 
 
+def sales_profile_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile of every sales history column per month of delivery and overall, from stored daily summaries.
+
+    The summaries go to ``<out>/days``. ``day_profiles.store_days`` adds or replaces single days there,
+    and ``day_profiles.profile_periods`` answers for any period without reading deliveries again.
+    """
+    out = output_dir(spark, "sales_profile_by_month", out_dir)
+    store_days(_hist(spark, data_dir), "loaded_at", f"{out}/days")
+    return profile_periods(spark, f"{out}/days", F.trunc("day", "month")).withColumnRenamed("period", "month")
+
+
 def _promo_median(spark, data_dir, approx):
     train = _hist(spark, data_dir).select(parse_number("onpromotion").alias("onpromotion"))
     req = _req(spark, data_dir).select("id", parse_number("onpromotion").alias("onpromotion"))
