@@ -111,7 +111,8 @@ def agent_comparison_report(spark: SparkSession, data_dir: str, out_dir: str | N
         "findings": compare.comparison_findings(long, overall),
         "chart": compare.comparison_matrix(scored),
     }
-    overall.write.mode("overwrite").partitionBy("competition_name").parquet(f"{report}/overall_ranking")
+    # Each task writes a few competitions instead of a file for every one of them.
+    overall.repartitionByRange("competition_name", "rank").write.mode("overwrite").partitionBy("competition_name").parquet(f"{report}/overall_ranking")
     for name, df in sections.items():
         write_json_lines(df, f"{report}/{name}")
     scored.unpersist()
