@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
@@ -10,12 +12,12 @@ HLL_BITS = 14  # standard error of a distinct count: about 0.8 %
 KLL_SIZE = 1000  # rank error of a median: about 0.3 %
 
 SUMMARY_SCHEMA = ("column_name string, row_count bigint, null_count bigint, distinct_sketch binary, "
-                  "value_sketch binary, day date")
+                  "value_sketch binary, day date, version bigint")
 
 
-def day_of(time: Column) -> Column:
+def day_of(moment: Column) -> Column:
     """The UTC day of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
 
 
 def summarise_days(rows: DataFrame, time_col: str) -> DataFrame:
@@ -37,15 +39,19 @@ def summarise_days(rows: DataFrame, time_col: str) -> DataFrame:
     return days.select(F.inline("columns"), "day")
 
 
-def store_days(rows: DataFrame, time_col: str, path: str) -> None:
-    """Write the summaries of the days in ``rows``, which must be complete; days stored before are replaced."""
-    summarise_days(rows, time_col).repartition("day").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+def store_days(rows: DataFrame, time_col: str, path: str, anew: bool = False) -> None:
+    """Add the summaries of the days in ``rows``, which must be complete, to the table at ``path``.
+
+    A day stored before counts by its newest summary from now on. ``anew`` starts the table over.
+    """
+    summarise_days(rows, time_col).withColumn("version", F.lit(time.time_ns())).write.mode(
+        "overwrite" if anew else "append").parquet(path)
 
 
 def profile_periods(spark: SparkSession, path: str, period: Column) -> DataFrame:
     """One row per ``period`` (an expression of ``day``) and column, and per column with a null period over all days."""
-    days = spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+    stored = spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+    days = stored.join(stored.groupBy("day").agg(F.max("version").alias("version")), ["day", "version"], "left_semi")
     merged = days.select("*", F.explode(F.array(period, F.lit(None))).alias("period")).groupBy("period", "column_name").agg(
         F.sum("row_count").alias("row_count"), F.sum("null_count").alias("null_count"),
         F.hll_union_agg("distinct_sketch").alias("distinct"), F.kll_merge_agg_double("value_sketch").alias("values"),

@@ -41,7 +41,7 @@ def sales_profile_by_month(spark: SparkSession, data_dir: str, out_dir: str | No
     and ``day_profiles.profile_periods`` answers for any period without reading deliveries again.
     """
     out = output_dir(spark, "sales_profile_by_month", out_dir)
-    store_days(_hist(spark, data_dir), "loaded_at", f"{out}/days")
+    store_days(_hist(spark, data_dir), "loaded_at", f"{out}/days", anew=True)
     return profile_periods(spark, f"{out}/days", F.trunc("day", "month")).withColumnRenamed("period", "month")
 
 
