@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfcast.functions.parsing import nan_to_null
 from shelfcast.operators.ranking import numbered
 
 # The compared metrics, and whether lower values are better.
@@ -148,3 +149,18 @@ def comparison_matrix(scored: DataFrame) -> DataFrame:
     last = last_run_per_agent(scored, MATRIX_COLUMNS)
     return last.select(COMP, AGENT, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
                                       for c in MATRIX_COLUMNS])
+
+
+def success_rates(scored: DataFrame) -> DataFrame:
+    """Per agent and competition, and per agent over all its runs (null competition): success and mean times.
+
+    Percentages are of all runs; valid runs succeeded and raised no execution error. Times that were
+    not recorded take no part in the means.
+    """
+    percent = lambda condition: F.lit(100.0) * F.count_if(condition) / F.count("*")
+    times = [F.avg(nan_to_null(c)).alias(f"mean_{c}") for c in ("total_time", "code_generation_time", "execution_time")]
+    return scored.rollup("agent_type", "competition_name").agg(
+        F.grouping_id().alias("_level"), F.count("*").alias("n_runs"),
+        percent(F.col("success")).alias("success_pct"),
+        percent(F.col("success") & F.col("submission_valid")).alias("valid_pct"), *times,
+    ).where(F.col("_level") < 3).drop("_level")

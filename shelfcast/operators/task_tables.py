@@ -136,3 +136,34 @@ def answer_templates(planned: DataFrame, predictions: DataFrame) -> DataFrame:
     matched = asked.join(answers, (F.col("dataset") == F.col("_dataset")) & (id_key(F.col("id")) == F.col("_key")), "left").join(means, "dataset")
     return matched.select("dataset", "at", "id", "method", F.coalesce("prediction", "mean").alias("prediction")).union(
         tested.where("not has_template").select("dataset", "at", "id", "method", "prediction"))
+
+
+def train_test_mismatches(folders: DataFrame) -> DataFrame:
+    """``dataset, issue, column_name, n``: where the train and test tables of a folder do not fit together.
+
+    ``no_train`` and ``no_test`` stand alone. ``only_in_train`` and ``only_in_test`` name columns that the other
+    table lacks. Shared columns are checked in turn for cells (``no_values``), for text on one side only
+    (``data_type``) and for text values that only the test table has (``unseen_values``, ``n`` of them). Of
+    columns with one name the first counts.
+    """
+    absent = [F.when(F.col(part).isNull(), F.lit(f"no_{part}")) for part in ("train", "test")]
+    lacking = folders.select("dataset", F.explode(F.array_compact(F.array(*absent))).alias("issue")).select(
+        "dataset", "issue", F.lit(None).cast("string").alias("column_name"), F.lit(1).cast("bigint").alias("n"))
+
+    # Both sides of a column are paired inside the folder's row, so each row that leaves it holds one column's cells.
+    column = lambda part, name: F.get(F.filter(f"{part}.columns", lambda c: c["name"] == name), F.lit(0))
+    names = F.array_union(_names(F.col("train.columns")), _names(F.col("test.columns")))
+    pairs = folders.where("train is not null and test is not null").select("dataset", F.inline(F.transform(
+        names, lambda n: F.struct(n.alias("column_name"), column("train", n).alias("a"), column("test", n).alias("b")))))
+    empty = lambda side: F.forall(f"{side}.cells", lambda c: c.isNull())
+    is_text = lambda side: F.col(f"{side}.data_type") == "string"
+    unseen = F.size(F.array_except(F.filter("b.cells", lambda c: c.isNotNull()), F.col("a.cells")))
+    issue = (
+        F.when(F.col("b").isNull(), F.lit("only_in_train"))
+        .when(F.col("a").isNull(), F.lit("only_in_test"))
+        .when(empty("a") | empty("b"), F.lit("no_values"))
+        .when(is_text("a") != is_text("b"), F.lit("data_type"))
+        .when(is_text("a"), F.lit("unseen_values"))
+    )
+    found = pairs.select("dataset", issue.alias("issue"), "column_name", F.when(issue == "unseen_values", unseen).otherwise(1).cast("bigint").alias("n"))
+    return lacking.union(found.where("issue is not null and n > 0"))

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.parsing import parse_number
+from shelfcast.functions.parsing import parse_date, parse_number, trim_ws
 from shelfcast.operators import encoders
 from shelfcast.operators.day_profiles import profile_periods, store_days
 from shelfcast.operators.impute import impute_defaults, impute_median
+from shelfcast.operators.ingest import accepted_sales, clean_sales
 from shelfcast.operators.joins import enrich_auxiliary, forward_fill
+from shelfcast.operators.known_history import known_features
 from shelfcast.operators.prepare import calendar_features, holiday_flag
 from shelfcast.operators.profile import approx_profile_table, profile_table
 from shelfcast.operators.sampling import sample_cap
+from shelfcast.plans.ingest import read_raw_sales
 from shelfcast.session import output_dir, read_table
 
 
@@ -143,3 +146,14 @@ def enrich_auxiliary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_cap_job(spark: SparkSession, data_dir: str, n: int = 200_000, seed: int = 42) -> DataFrame:
     """The sales history capped at n rows by a repeatable sample without replacement."""
     return sample_cap(_hist(spark, data_dir), n, seed)
+
+
+def sales_features_as_known(spark: SparkSession, data_dir: str, horizon: int = 16) -> DataFrame:
+    """Lag and trailing features of every clean sales row and request, from deliveries that had arrived in time."""
+    raw = read_raw_sales(spark, data_dir)
+    columns = ["is_test", "id", "date", "store_nbr", "family", "sales"]
+    sold = clean_sales(raw).withColumn("is_test", F.lit(0)).select(*columns)
+    asked = read_table(spark, data_dir, "sales_requests").select(
+        F.lit(1).alias("is_test"), "id", parse_date("date").alias("date"), "store_nbr",
+        F.upper(trim_ws("family")).alias("family"), F.lit(None).cast("double").alias("sales"))
+    return known_features(sold.union(asked), accepted_sales(raw), horizon)

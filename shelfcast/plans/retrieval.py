@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators import code_examples
 from shelfcast.operators import retrieval as rt
+from shelfcast.operators.runs import score_runs
 from shelfcast.session import checkpointed, output_dir, read_table
 
 
@@ -97,3 +99,9 @@ def knowledge_context_keyword(spark: SparkSession, data_dir: str, k: int = 5, th
     return searches.join(counts, "query_id", "left").join(context, "query_id", "left").select(
         "query_id", F.coalesce("method", F.lit("none")).alias("method"), F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
         F.coalesce("context", F.lit(rt.NO_KNOWLEDGE)).alias("context"))
+
+
+def similar_task_code(spark: SparkSession, data_dir: str, k: int = 5, threshold: float = 0.1) -> DataFrame:
+    """For every catalog task the best working code of earlier runs on similarly named competitions."""
+    runs = score_runs(read_table(spark, data_dir, "agent_runs"))
+    return code_examples.similar_task_code(read_table(spark, data_dir, "competitions"), runs, k, threshold)

@@ -132,3 +132,8 @@ def agent_comparison_report(spark: SparkSession, data_dir: str, out_dir: str | N
         nested = df.groupBy(comp).agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
         summary = summary.join(nested, comp, "full")
     return summary
+
+
+def agent_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the runs of each agent succeed and how long they take, per competition and overall."""
+    return compare.success_rates(_scored(spark, data_dir))

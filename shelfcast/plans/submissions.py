@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.ingest import clean_sales
+from shelfcast.operators.leaderboard import rank_by_error, weekday_outcomes
 from shelfcast.operators.validate import (
     finalize_submissions,
     repair_submissions,
@@ -12,6 +14,7 @@ from shelfcast.operators.validate import (
     summarize_submissions,
     validate_submissions,
 )
+from shelfcast.plans.ingest import read_raw_sales
 from shelfcast.session import ORDER_COL, output_dir, read_ordered, read_table
 from shelfcast.sources.sinks import write_json_lines, write_ordered_csv
 
@@ -72,3 +75,20 @@ def finalize_run_submissions(spark: SparkSession, data_dir: str, out_dir: str |
     )
     write_json_lines(run_means(written), f"{out}/final_means")
     return written.select("run_id", "id", "sales")
+
+
+def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank runs by the error of their repaired and aligned predictions against the sales that followed.
+
+    The sales of the latest same weekday stand in for days after the history's end. Every run is
+    ranked; ``valid`` tells whether its upload had no issue before the repair.
+    """
+    subs = read_table(spark, data_dir, "submissions")
+    requests = read_table(spark, data_dir, "sales_requests")
+    issues = validate_submissions(subs, requests.select("id")).select("run_id").distinct().withColumn("_issue", F.lit(True))
+    agents = read_table(spark, data_dir, "agent_runs").groupBy("run_id").agg(F.min("agent_type").alias("agent_type"))
+    runs = subs.select("run_id").distinct().join(agents, "run_id", "left").join(issues, "run_id", "left").select(
+        "run_id", "agent_type", F.col("_issue").isNull().alias("valid"))
+    predictions = finalize_submissions(repair_submissions(subs), requests.select("id"))
+    outcomes = weekday_outcomes(requests, clean_sales(read_raw_sales(spark, data_dir)))
+    return rank_by_error(predictions, outcomes, runs).select("run_id", "agent_type", "valid", "n_scored", "rmsle", "rank")
