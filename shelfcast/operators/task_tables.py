@@ -75,18 +75,22 @@ def sales_rows(planned: DataFrame, part: str) -> DataFrame:
     return rows.select("dataset", "at", "row.*").withColumn("store_nbr", id_key(F.col("store_nbr")))
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` and the lambdas in it refer to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _cuts(ordered: Column) -> Column:
     """Up to BINS - 1 values that cut sorted ones into bins: one bin per value if they are few, else equal shares."""
-    distinct = F.array_distinct(ordered)
     shares = F.transform(F.sequence(F.lit(1), F.lit(BINS - 1)), lambda i: F.get(ordered, F.floor(i * F.size(ordered) / BINS).cast("int")))
-    return F.when(F.size(distinct) <= BINS, distinct).otherwise(F.array_distinct(shares))
+    return _bound(F.array_distinct(ordered), lambda distinct: F.when(F.size(distinct) <= BINS, distinct).otherwise(F.array_distinct(shares)))
 
 
 def _binned(cells: Column, fitted: Column) -> Column:
     """The bin of each cell, from 1, by cuts fitted on other cells of the column; 0 for a missing one."""
     known = F.array_sort(F.filter(fitted, lambda v: v.isNotNull()))
-    return F.flatten(F.transform(F.array(_cuts(known)), lambda cuts: F.transform(
-        cells, lambda v: F.when(v.isNull(), 0).otherwise(1 + F.size(F.filter(cuts, lambda cut: cut < v))))))
+    return _bound(_bound(known, _cuts), lambda cuts: F.transform(
+        cells, lambda v: F.when(v.isNull(), 0).otherwise(1 + F.size(F.filter(cuts, lambda cut: cut < v)))))
 
 
 def feature_rows(planned: DataFrame) -> DataFrame:
@@ -104,17 +108,15 @@ def feature_rows(planned: DataFrame) -> DataFrame:
         return F.when(column["data_type"] == "string", _binned(cells, column["cells"])).otherwise(
             _binned(numbers(cells), numbers(column["cells"])))
 
-    found = planned.where("method != 'sales'").select(
-        "dataset", "method", "labels", F.col("train.n_rows").alias("n_train"), F.col("test.n_rows").alias("n_test"),
-        F.transform(shared, lambda c: binned(c, c["cells"])).alias("train"),
-        F.transform(shared, lambda c: binned(c, column_cells(test, c["name"]))).alias("test"))
-
-    def rows(part: str, label: Column) -> DataFrame:
-        placed = found.select("dataset", "method", "labels", part, F.explode(F.sequence(F.lit(0), F.col(f"n_{part}").cast("int") - 1)).alias("at"))
-        return placed.select("dataset", "method", F.lit(part == "test").alias("is_test"), "at",
-                             F.transform(part, lambda b: F.get(b, F.col("at"))).alias("bins"), label.alias("label"))
+    def rows(part: str, cells, label) -> DataFrame:
+        # Columns turn into rows inside the folder's row: a row that leaves it carries its own cells, not the table.
+        places = F.sequence(F.lit(0), F.col(f"{part}.n_rows").cast("int") - 1)
+        placed = _bound(F.transform(shared, lambda c: binned(c, cells(c))), lambda columns: F.transform(places, lambda at: F.struct(
+            at.alias("at"), F.transform(columns, lambda b: F.get(b, at)).alias("bins"), label(at).alias("label"))))
+        return planned.where("method != 'sales'").select("dataset", "method", F.lit(part == "test").alias("is_test"), F.inline(placed))
 
-    return rows("train", F.get("labels", F.col("at"))).union(rows("test", F.lit(None).cast("double")))
+    return rows("train", lambda c: c["cells"], lambda at: F.get("labels", at)).union(
+        rows("test", lambda c: column_cells(test, c["name"]), lambda at: F.lit(None).cast("double")))
 
 
 def answer_templates(planned: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import glob
 import random
+import re
 
 import numpy as np
 import pytest
 
 from shelfcast.operators.boosting import grow_trees
+from shelfcast.operators.task_tables import feature_rows, plan_predictions, task_folders
 from shelfcast.plans.bundles import bundle_submissions
+from shelfcast.sources.csv_tables import csv_files, read_tables
 
 FILES = "path string, task_id long, content binary"
 
@@ -104,3 +107,11 @@ def test_summed_rows_count_like_single_ones():
     at = at.ravel()
     summed = grow_trees(kinds, np.bincount(at), np.bincount(at, label), True, rounds=20)
     assert np.allclose(single, summed[at])
+
+
+def test_rows_leave_their_folder_without_its_tables(spark):
+    files = spark.createDataFrame([(p, 1, bytearray(c)) for p, c in folders()[0].items()], FILES)
+    rows = feature_rows(plan_predictions(task_folders(read_tables(csv_files(files)))))
+    carried = re.findall(r"Generate .*?, \[([^\[\]]*)\], (?:true|false), \[at#", rows._jdf.queryExecution().sparkPlan().toString(), re.S)
+    assert len(carried) == 2
+    assert all({name.split("#")[0] for name in names.split(", ")} <= {"dataset", "method"} for names in carried)
