@@ -12,16 +12,19 @@ from shelfcast.operators.prepare import prepare_sales
 from shelfcast.operators.task_folds import expanding_sales_folds, folder_folds
 from shelfcast.operators.task_tables import answer_templates, feature_rows, plan_predictions, sales_rows, task_folders
 from shelfcast.operators.uploads import quoted, written_number
-from shelfcast.session import output_dir, read_table, written
+from shelfcast.session import checkpointed, output_dir, read_table, written
 from shelfcast.sources.csv_tables import csv_files, read_tables
 from shelfcast.sources.sinks import write_json_lines
 
 
-def _planned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All task folders, and the plan of those that can be predicted; files are read and parsed once."""
+def planned_folders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All task folders, and the plan of those that can be predicted; files are read and parsed once.
+
+    A row holds whole tables. Checkpoints are read row by row, while Parquet would load thousands of rows at a time.
+    """
     files = csv_files(read_table(spark, data_dir, "bundle_files"))
-    folders = written(task_folders(read_tables(files.where("error is not null or role != 'auxiliary'"))), "task-folders")
-    return folders, written(plan_predictions(folders), "task-plans")
+    folders = checkpointed(task_folders(read_tables(files.where("error is not null or role != 'auxiliary'"))), spark)
+    return folders, checkpointed(plan_predictions(folders), spark)
 
 
 def _submission_lines(planned: DataFrame, answers: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def bundle_submissions(spark: SparkSession, data_dir: str, out_dir: str | None =
     datasets that lack train or test rows. Returns the predictions.
     """
     out = output_dir(spark, "bundle_submissions", out_dir)
-    folders, planned = _planned(spark, data_dir)
+    folders, planned = planned_folders(spark, data_dir)
     sales = dow_mean_forecast(
         prepare_sales(sales_rows(planned, "train")), prepare_sales(sales_rows(planned, "test")).drop("sales"), by=["dataset"])
     rows = written(feature_rows(planned), "task-rows")
@@ -76,7 +79,7 @@ def bundle_cross_validation(spark: SparkSession, data_dir: str, k: int = 5, out_
     cannot be validated go to ``<out>/not_validated`` with the reason.
     """
     out = output_dir(spark, "bundle_cross_validation", out_dir)
-    folders, planned = _planned(spark, data_dir)
+    folders, planned = planned_folders(spark, data_dir)
 
     sold = prepare_sales(sales_rows(planned, "train")).where("date is not null and sales is not null")
     train, valid = expanding_sales_folds(sold, k)
@@ -89,7 +92,7 @@ def bundle_cross_validation(spark: SparkSession, data_dir: str, k: int = 5, out_
     of_sales = errors(sales, "prediction").select("dataset", "method", "fold", "n_train", F.col("n_rows").alias("n_valid"), F.col("rmsle").alias("error")).join(
         errors(sales, "mean").select(*key, F.col("rmsle").alias("baseline_error")), key)
 
-    folds = written(folder_folds(planned, k), "task-folds")
+    folds = checkpointed(folder_folds(planned, k), spark)
     rows = written(feature_rows(folds), "fold-rows")
     constant = rows.where("not is_test").groupBy("dataset").agg(F.avg("label").alias("mean"), F.count("label").alias("n_train"))
     actual = folds.select("dataset", "planned_method", F.posexplode("actual").alias("at", "actual"))

@@ -9,7 +9,7 @@ import pytest
 
 from shelfcast.operators.boosting import grow_trees
 from shelfcast.operators.task_tables import feature_rows, plan_predictions, task_folders
-from shelfcast.plans.bundles import bundle_submissions
+from shelfcast.plans.bundles import bundle_submissions, planned_folders
 from shelfcast.sources.csv_tables import csv_files, read_tables
 
 FILES = "path string, task_id long, content binary"
@@ -115,3 +115,12 @@ def test_rows_leave_their_folder_without_its_tables(spark):
     carried = re.findall(r"Generate .*?, \[([^\[\]]*)\], (?:true|false), \[at#", rows._jdf.queryExecution().sparkPlan().toString(), re.S)
     assert len(carried) == 2
     assert all({name.split("#")[0] for name in names.split(", ")} <= {"dataset", "method"} for names in carried)
+
+
+def test_whole_tables_are_read_row_by_row(spark, tmp_path):
+    files = spark.createDataFrame([(p, 1, bytearray(c)) for p, c in folders()[0].items()], FILES)
+    files.write.parquet(f"{tmp_path}/bundle_files.parquet")
+    read, planned = planned_folders(spark, str(tmp_path))
+    # A Parquet scan would hold thousands of tables in memory at a time.
+    assert read.inputFiles() == planned.inputFiles() == []
+    assert planned.count() == 4
