@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfcast.operators.matches import best_matches
+from shelfcast.session import written
+
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 VOCAB_SIZE = 1000
 GRAM = 4
@@ -103,17 +106,14 @@ def tfidf_topk(postings: DataFrame, vocab: DataFrame, queries: DataFrame, key: s
     """Per query: the k entries with the highest cosine, kept only if strictly above ``threshold``.
 
     Query weights use the fitted vocabulary and idf; a score is the sum over shared
-    terms of query weight x entry weight (see ``similar_pairs``). Ties, equal to 9
+    terms of query weight x entry weight (see ``best_matches``). Ties, equal to 9
     decimals, go to the smaller doc_id.
     """
     if stop_words is None:
         stop_words = default_stop_words()
     q_tf = term_counts(queries, key, text, stop_words)
     q = _normalised(q_tf, key, vocab.select("term", "idf")).withColumnRenamed("weight", "_wq")
-    sims = similar_pairs(q, postings.withColumnRenamed("weight", "_wd"), key, threshold)
-    w = Window.partitionBy(key).orderBy(F.round("similarity", 9).desc(), F.col("doc_id").asc())
-    ranked = sims.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select(key, "rank", "doc_id", "similarity")
+    return best_matches(written(q, "query-terms"), postings.withColumnRenamed("weight", "_wd"), key, k, threshold)
 
 
 def _grams(text: Column, n: int = GRAM) -> Column:
@@ -156,12 +156,11 @@ def keyword_topk(docs: DataFrame, queries: DataFrame, key: str, text: Column, k:
     )
     candidates = rarest.select("word", "gram").join(pieces, "gram")
     hits = candidates.join(body, "doc_id").where(F.col("_text").contains(F.col("word"))).select("word", "doc_id")
-    scores = mult.join(hits, "word").groupBy(key, "doc_id").agg(F.sum("_m").alias("score"))
-    w = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("doc_id").asc())
-    top = scores.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    found = written(hits.select("doc_id", F.col("word").alias("term"), F.lit(1.0).alias("_wd")), "word-hits")
+    top = best_matches(mult.select(key, F.col("word").alias("term"), F.col("_m").alias("_wq")), found, key, k, 0.0)
     return top.join(n_words, key).select(
-        key, "rank", "doc_id", F.col("score").cast("bigint").alias("score"),
-        (F.col("score") / F.col("_n")).alias("similarity"),
+        key, "rank", "doc_id", F.col("similarity").cast("bigint").alias("score"),
+        (F.col("similarity") / F.col("_n")).alias("similarity"),
     )
 
 

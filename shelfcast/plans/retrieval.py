@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import code_examples
 from shelfcast.operators import retrieval as rt
 from shelfcast.operators.runs import score_runs
-from shelfcast.session import checkpointed, output_dir, read_table
+from shelfcast.session import checkpointed, output_dir, read_table, written
 
 
 def description(tasks: DataFrame) -> Column:
@@ -35,8 +35,9 @@ def tfidf_index(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def _index(spark, data_dir, stop_words):
+    """Postings and vocabulary of the knowledge entries, computed once."""
     postings, vocab = rt.tfidf_index(read_table(spark, data_dir, "knowledge_docs"), stop_words)
-    return postings, vocab
+    return written(postings, "postings"), written(vocab, "vocab")
 
 
 def tfidf_topk(spark: SparkSession, data_dir: str, k: int = 5, threshold: float = 0.2,
