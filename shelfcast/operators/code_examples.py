@@ -35,7 +35,7 @@ def similar_task_code(tasks: DataFrame, runs: DataFrame, k: int = 5, threshold:
     usable = runs.where(F.col("success") & F.col("submission_valid") & (F.length(trim_ws("generated_code")) > 0)).select(
         name_words("competition_name").alias("words"), F.sha2(trim_ws("generated_code"), 256).alias("code_key"),
         (-F.round("overall_score", 9)).alias("below"), "run_id", "overall_score", F.col("generated_code").alias("code"))
-    programs = _first_per_code(usable, "words", k, ["below", "run_id"]).drop("rank")
+    programs = _first_per_code(usable.drop("code"), "words", k, ["below", "run_id"]).drop("rank")
 
     titles = tasks.select("task_id", name_words("title").alias("title_words"))
     wanted = titles.select("title_words").distinct().withColumn("word", F.explode("title_words"))
@@ -44,6 +44,9 @@ def similar_task_code(tasks: DataFrame, runs: DataFrame, k: int = 5, threshold:
     similarity = F.col("n") / (F.size("title_words") + F.size("words") - F.col("n"))
     similar = shared.select("title_words", "words", similarity.alias("similarity")).where(F.col("similarity") > threshold)
 
+    # Tasks are matched with the ids of programs; code is fetched for the chosen ones alone.
     found = titles.join(similar, "title_words").join(programs, "words").withColumn("apart", -F.col("similarity"))
-    return _first_per_code(found.drop("words", "title_words"), "task_id", k, ["apart", "below", "run_id"]).select(
+    chosen = _first_per_code(found.drop("words", "title_words"), "task_id", k, ["apart", "below", "run_id"])
+    codes = usable.groupBy("run_id", "code_key").agg(F.min("code").alias("code"))
+    return chosen.join(codes, ["run_id", "code_key"]).select(
         "task_id", F.col("rank").cast("int").alias("rank"), "run_id", "similarity", "overall_score", "code")

@@ -115,3 +115,13 @@ def test_the_same_program_is_shown_once_across_names(spark):
     got = {(r.task_id, r.rank): r.run_id for r in similar_task_code(tasks, scored, 3).collect()}
     assert got == {(1, 1): 0, (1, 2): 2, (1, 3): 4, (3, 1): 0, (3, 2): 2, (3, 3): 4}
     assert tasks.select(name_words("title").alias("w")).collect()[2].w == ["sales", "store", "été"]
+
+
+def test_candidates_are_ranked_without_their_code(spark):
+    tasks = spark.createDataFrame([(1, "Tea sales")], "task_id long, title string")
+    runs = spark.createDataFrame([(7, "tea-sales", True, True, "fit()", 0.5)],
+                                 "run_id long, competition_name string, success boolean, submission_valid boolean, generated_code string, overall_score double")
+    found = similar_task_code(tasks, runs)
+    ranking = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "apart" in line]
+    assert ranking and not any(re.search(r"\b(code|generated_code)#", line) for line in ranking)
+    assert [(r.run_id, r.code) for r in found.collect()] == [(7, "fit()")]
