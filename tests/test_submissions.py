@@ -116,3 +116,10 @@ def test_exact_median_matches_numpy(spark):
         want = float(np.median([v for k, v in rows if k == g]))
         assert got[g] == want
     assert got[9] == INF and math.isnan(got[10]) and 11 not in got
+
+
+def test_repair_leaves_the_rows_of_a_run_where_they_are(spark):
+    subs = spark.createDataFrame([(1, i, float(i % 7)) for i in range(50)] + [(1, 99, None), (2, 1, None)], "run_id long, id long, sales double")
+    repaired = repair_submissions(subs)
+    assert "SortMergeJoin" not in repaired._jdf.queryExecution().sparkPlan().toString()
+    assert {(r.run_id, r.id): r.sales for r in repaired.collect()}[1, 99] == 3.0
