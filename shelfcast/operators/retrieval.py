@@ -37,8 +37,12 @@ def entry_text(docs: DataFrame) -> Column:
 
 
 def term_counts(df: DataFrame, key: str, text: Column, stop_words: list[str]) -> DataFrame:
-    """``(key, term, tf)``: lower-cased maximal runs of 2+ letters, digits or underscores."""
-    terms = df.select(F.col(key), F.explode(F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)).alias("term"))
+    """``(key, term, tf)``: lower-cased maximal runs of 2+ letters, digits or underscores.
+
+    Texts are dealt by ``key`` before they are cut up, so their many terms are counted and weighted where they are.
+    """
+    texts = df.select(F.col(key), F.lower(text).alias("_text")).repartition(key)
+    terms = texts.select(key, F.explode(F.regexp_extract_all("_text", F.lit(TOKEN), 0)).alias("term"))
     if stop_words:
         terms = terms.where(~F.col("term").isin(stop_words))
     return terms.groupBy(key, "term").agg(F.count("*").alias("tf"))
@@ -57,7 +61,8 @@ def tfidf_index(docs: DataFrame, stop_words: list[str] | None = None,
     Returns ``(postings, vocab)``: postings ``doc_id, term, weight`` are tf x idf
     divided by the entry's Euclidean norm over vocabulary terms; vocab is the
     ``vocab_size`` terms with the highest total count (ties to the smaller term)
-    with ``idf = ln((1 + N) / (1 + df)) + 1``.
+    with ``idf = ln((1 + N) / (1 + df)) + 1``. The vocabulary is written once, postings are
+    computed when they are read.
     """
     if stop_words is None:
         stop_words = default_stop_words()
@@ -65,9 +70,9 @@ def tfidf_index(docs: DataFrame, stop_words: list[str] | None = None,
     n_docs = docs.agg(F.count("*").alias("_n"))
     stats = tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count("*").alias("df"))
     top = stats.orderBy(F.col("total").desc(), F.col("term").asc()).limit(vocab_size)
-    vocab = top.crossJoin(F.broadcast(n_docs)).select(
+    vocab = written(top.crossJoin(F.broadcast(n_docs)).select(
         "term", "df", (F.log((F.lit(1.0) + F.col("_n")) / (F.lit(1.0) + F.col("df"))) + 1).alias("idf")
-    )
+    ), "vocab")
     return _normalised(tf, "doc_id", vocab.select("term", "idf")), vocab
 
 
@@ -113,7 +118,7 @@ def tfidf_topk(postings: DataFrame, vocab: DataFrame, queries: DataFrame, key: s
         stop_words = default_stop_words()
     q_tf = term_counts(queries, key, text, stop_words)
     q = _normalised(q_tf, key, vocab.select("term", "idf")).withColumnRenamed("weight", "_wq")
-    return best_matches(written(q, "query-terms"), postings.withColumnRenamed("weight", "_wd"), key, k, threshold)
+    return best_matches(q, postings.withColumnRenamed("weight", "_wd"), key, k, threshold)
 
 
 def _grams(text: Column, n: int = GRAM) -> Column:
