@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 import threading
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -71,34 +72,40 @@ def sales_stream_ingest(spark: SparkSession, landing: str, out_dir: str | None =
 
 
 TOTALS_SCHEMA = "store_nbr bigint, date date, total_sales double, n_families bigint"
-STATE_SCHEMA = "family array<string>, loaded_us array<bigint>, id array<bigint>, sales array<double>"
+STATE_SCHEMA = "store_nbr array<bigint>, family array<string>, loaded_us array<bigint>, id array<bigint>, sales array<double>"
+# Stores with neighbouring numbers share the state of a day: a group costs far more than a row.
+STORES = 64
 
 
 def _store_day_totals(key, batches: Iterator[pd.DataFrame], state):
-    """Survivors per family of one (store, day) kept in state; emits the day's total when it changes."""
-    store_nbr, day = key
+    """Survivors per store and family of one (block of stores, day) kept in state; emits the totals of stores with new rows."""
+    block, day = key
     if state.hasTimedOut:
         state.remove()
         return
-    best = {}
+    number = (lambda s: None) if pd.isna(block) else int  # rows without a store have a block of their own
+    best, fresh = defaultdict(dict), set()
     if state.exists:
-        fam, loaded, ids, sales = state.get
-        for f, m, i, s in zip(fam, loaded, ids, sales):
-            best[f] = (m, i, s)
+        for s, f, m, i, v in zip(*state.get):
+            best[number(s)][f] = (m, i, v)
     deadline = None
     for pdf in batches:
-        for f, m, i, s, d in zip(pdf["family"], pdf["loaded_us"], pdf["id"], pdf["sales"], pdf["deadline_ms"]):
-            cur = best.get(f)
+        for s, f, m, i, v, d in zip(*(pdf[c] for c in ("store_nbr", "family", "loaded_us", "id", "sales", "deadline_ms"))):
+            kept = best[number(s)]
+            cur = kept.get(f)
             if cur is None or (m, i) > (cur[0], cur[1]):
-                best[f] = (int(m), int(i), float(s))
+                kept[f] = (int(m), int(i), float(v))
+            fresh.add(number(s))
             deadline = int(d)
-    fams = sorted(best)
-    state.update((fams, [best[f][0] for f in fams], [best[f][1] for f in fams], [best[f][2] for f in fams]))
+    rows = [(s, f, *kept[f]) for s, kept in best.items() for f in sorted(kept)]
+    state.update(tuple(list(column) for column in zip(*rows)))
     if deadline is not None:
         state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
+    stores = list(fresh)
     yield pd.DataFrame({
-        "store_nbr": [store_nbr], "date": [day],
-        "total_sales": [float(sum(best[f][2] for f in fams))], "n_families": [len(fams)],
+        "store_nbr": stores, "date": [day] * len(stores),
+        "total_sales": [float(sum(best[s][f][2] for f in sorted(best[s]))) for s in stores],
+        "n_families": [len(best[s]) for s in stores],
     })
 
 
@@ -174,7 +181,7 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | N
 
     A row is on time if it was loaded before the start of the day after its
     date plus ``lateness_days``. On-time rows follow the ingest rules and the
-    survivors of each (store, day) live in keyed state until the day's deadline
+    survivors of each day live in state, keyed by day and block of stores, until the day's deadline
     passes the watermark on ``loaded_at``; then the state is released. Each
     micro-batch writes the totals it changed to ``<out>/totals/batch=<id>``, and
     the last batch of each (store_nbr, date) counts. Dropped late rows are
@@ -191,12 +198,12 @@ def daily_store_sales_stream(spark: SparkSession, landing: str, out_dir: str | N
     q_late = _start_late_counts(raw, out, lateness_days)
 
     rows = accepted_sales(raw.where(d.isNotNull() & timely)).select(
-        "store_nbr", "date", "family", "id", "sales", "loaded_at",
+        F.floor(F.col("store_nbr") / STORES).alias("stores"), "store_nbr", "date", "family", "id", "sales", "loaded_at",
         F.unix_micros("loaded_at").alias("loaded_us"), deadline_ms.alias("deadline_ms"),
     )
     totals = (
         rows.withWatermark("loaded_at", disorder)
-        .groupBy("store_nbr", "date")
+        .groupBy("stores", "date")
         .applyInPandasWithState(_store_day_totals, TOTALS_SCHEMA, STATE_SCHEMA, "update",
                                 GroupStateTimeout.EventTimeTimeout)
     )

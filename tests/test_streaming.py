@@ -2,11 +2,13 @@
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from shelfcast.operators.ingest import RAW_SALES_SCHEMA
-from shelfcast.streaming.sales import daily_store_sales_stream
+from shelfcast.streaming.sales import _store_day_totals, daily_store_sales_stream
 
 START = dt.datetime(2017, 3, 1)
 
@@ -76,3 +78,17 @@ def test_uploads_in_pieces_are_checked_like_whole_ones(spark, tmp_path):
     want = validate_submissions(spark.createDataFrame(uploads, SUBMISSION_SCHEMA), template).collect()
     assert got == {(r.run_id, r.check): r.n for r in want} and 9 not in {run for run, _ in got}
     assert check() == got
+
+
+def test_stores_of_a_block_share_the_state_of_a_day():
+    state = SimpleNamespace(hasTimedOut=False, exists=False, getCurrentWatermarkMs=lambda: 0, setTimeoutTimestamp=lambda ms: None)
+    state.update = lambda new: vars(state).update(exists=True, get=new)
+
+    def totals(*rows):
+        columns = ["store_nbr", "family", "loaded_us", "id", "sales"]
+        found = pd.concat(_store_day_totals((0, START.date()), [pd.DataFrame(rows, columns=columns).assign(deadline_ms=9)], state))
+        return {(r.store_nbr, r.total_sales, r.n_families) for r in found.itertuples()}
+
+    assert totals((1, "A", 5, 1, 2.0), (1, "B", 5, 2, 3.0), (2, "A", 5, 3, 4.0)) == {(1, 5.0, 2), (2, 4.0, 1)}
+    assert totals((1, "A", 6, 4, 7.0), (1, "B", 4, 5, 9.0)) == {(1, 10.0, 2)}  # a correction and an older row
+    assert totals((2, "B", 6, 6, 1.0)) == {(2, 5.0, 2)}
